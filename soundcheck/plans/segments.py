@@ -72,9 +72,14 @@ FROM users WHERE subscription_tier IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1
 """
 
 
-def free_upgraders(t: Catalog) -> DataFrame:
-    """Users with any upgrade out of the Free tier, at any time."""
-    return t.events.where((F.col("event_type") == "upgrade") & (F.col("from_tier") == "Free")).select("user_id")
+def free_upgraders(t: Catalog, after=None, until=None) -> DataFrame:
+    """User ids of upgrades out of the Free tier, optionally with event time in ``(after, until]``."""
+    cond = (F.col("event_type") == "upgrade") & (F.col("from_tier") == "Free")
+    if after is not None:
+        cond = cond & (F.col("event_ts") > after)
+    if until is not None:
+        cond = cond & (F.col("event_ts") <= until)
+    return t.events.where(cond).select("user_id")
 
 
 @report
