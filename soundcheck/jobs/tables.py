@@ -151,3 +151,19 @@ def user_tier_upsert(spark: SparkSession, root: str, out: str | None = None) ->
     t = Catalog.load(spark, root)
     written = write_table(current_tiers(t), output_root(spark, root, out), "users_current")
     return written.select("user_id", "subscription_tier", "tier_source")
+
+
+LOAD_STAR_SCHEMA_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows FROM {name}" for name in TABLES
+) + " ORDER BY 1"
+
+
+FRAUD_SESSIONS_EXTRACT_SQL = """
+SELECT * FROM listening_sessions WHERE user_id IN (SELECT user_id FROM users WHERE is_fraud_cluster)
+"""
+
+LEGITIMATE_SESSIONS_EXTRACT_SQL = """
+SELECT * FROM listening_sessions WHERE user_id NOT IN (SELECT user_id FROM users WHERE is_fraud_cluster)
+"""
+
+QUARANTINED_PLAYS_SQL = "SELECT * FROM (" + SESSION_QUARANTINE_SQL + ") WHERE reason IS NOT NULL"

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ALL = Window.partitionBy()
+
+def _everything() -> Window:
+    return Window.partitionBy()
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -18,12 +20,12 @@ def _div(a: Column, b: Column) -> Column:
 
 def pct_vs_mean(df: DataFrame, value: str, out: str = "pct_vs_avg") -> DataFrame:
     """``(x / mean(x) - 1) * 100`` against the mean over all rows."""
-    return df.withColumn(out, (_div(F.col(value), F.avg(value).over(_ALL)) - F.lit(1.0)) * F.lit(100.0))
+    return df.withColumn(out, (_div(F.col(value), F.avg(value).over(_everything())) - F.lit(1.0)) * F.lit(100.0))
 
 
 def share_of_total(df: DataFrame, value: str, out: str = "share") -> DataFrame:
     """Share of the grand total of ``value``."""
-    return df.withColumn(out, _div(F.col(value), F.sum(value).over(_ALL)))
+    return df.withColumn(out, _div(F.col(value), F.sum(value).over(_everything())))
 
 
 def share_within(df: DataFrame, group: str, value: str, out: str = "share") -> DataFrame:
@@ -35,5 +37,5 @@ def over_index(df: DataFrame, row: str, column: str, value: str, out: str = "ove
     """Lift of a cell: ``(cell / row total) / (column total / grand total)``; null when a total is 0."""
     row_total = F.sum(value).over(Window.partitionBy(row))
     col_total = F.sum(value).over(Window.partitionBy(column))
-    grand = F.sum(value).over(_ALL)
+    grand = F.sum(value).over(_everything())
     return df.withColumn(out, _div(_div(F.col(value), row_total), _div(col_total, grand)))

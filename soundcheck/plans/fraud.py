@@ -284,9 +284,11 @@ def listen_duration_distribution(t: Catalog, n: int = 5000, bins: int = 40, seed
 
 def fraud_sessions(t: Catalog) -> DataFrame:
     """Plays of users flagged as a suspected fraud cluster, rows unchanged."""
-    return t.sessions.join(fraud_user_ids(t).distinct(), "user_id", "left_semi")
+    plays = t.sessions
+    return plays.join(fraud_user_ids(t).distinct(), "user_id", "left_semi").select(*plays.columns)
 
 
 def legitimate_sessions(t: Catalog) -> DataFrame:
     """Every other play: unflagged, null-flag and unknown users, rows unchanged."""
-    return t.sessions.join(fraud_user_ids(t).distinct(), "user_id", "left_anti")
+    plays = t.sessions
+    return plays.join(fraud_user_ids(t).distinct(), "user_id", "left_anti").select(*plays.columns)

@@ -188,3 +188,24 @@ def kpi_display_labels(t: Catalog) -> DataFrame:
         format_measure("_n", "thousands").alias("sessions_label"),
         format_measure("_listen", "seconds").alias("avg_listen_label"),
     )
+
+
+KPI_DISPLAY_LABELS_SQL = """
+WITH p AS (SELECT coalesce(sum(estimated_revenue_usd), 0)::DOUBLE AS rev, avg(skipped::INT) AS skip,
+                  avg(new_artist_discovered::INT) AS disc, count(*) AS n, avg(listen_seconds) AS listen
+           FROM listening_sessions),
+e AS (SELECT coalesce(sum(mrr_change_usd), 0)::DOUBLE AS net,
+             abs(coalesce(sum(CASE WHEN event_type = 'churn' THEN mrr_change_usd END), 0))::DOUBLE AS loss,
+             count(DISTINCT CASE WHEN event_type = 'churn' THEN user_id END) AS churned FROM subscription_events),
+u AS (SELECT count(*) AS n FROM users)
+SELECT '$' || format('{:,.0f}', round_even(p.rev, 0)) AS revenue_label,
+       '$' || format('{:,.0f}', round_even(e.net, 0)) AS net_mrr_label,
+       '$' || format('{:,.0f}', round_even(e.loss, 0)) AS churn_loss_label,
+       CASE WHEN u.n = 0 THEN NULL ELSE format('{:,.0f}', round_even(e.churned::DOUBLE / u.n * 100, 0)) || '%' END
+         AS churn_rate_label,
+       format('{:,.1f}', round_even(p.skip * 100 * 10, 0) / 10) || '%' AS skip_rate_label,
+       format('{:,.1f}', round_even(p.disc * 100 * 10, 0) / 10) || '%' AS discovery_label,
+       format('{:,d}', p.n) AS sessions_label,
+       format('{:,.0f}', round_even(p.listen, 0)) || 's' AS avg_listen_label
+FROM p, e, u
+"""

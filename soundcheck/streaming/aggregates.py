@@ -187,3 +187,14 @@ SELECT strftime(event_ts, '%Y-%m') AS year_month, event_type, count(*)::BIGINT A
        coalesce(sum(mrr_change_usd), 0)::DOUBLE AS mrr_change
 FROM d GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+STREAM_DAILY_FRAUD_SHARE_SQL = """
+WITH d AS (SELECT DISTINCT ON (session_id) * FROM listening_sessions WHERE listen_start_ts IS NOT NULL),
+m AS (SELECT CAST(d.listen_start_ts AS DATE) AS day,
+             count(*) FILTER (WHERE f.user_id IS NOT NULL)::BIGINT AS fraud_plays,
+             count(*) FILTER (WHERE f.user_id IS NULL)::BIGINT AS legit_plays
+      FROM d LEFT JOIN (SELECT DISTINCT user_id FROM users WHERE is_fraud_cluster) f ON f.user_id = d.user_id
+      GROUP BY 1)
+SELECT day, fraud_plays, legit_plays, fraud_plays::DOUBLE / (fraud_plays + legit_plays) AS fraud_share
+FROM m ORDER BY 1
+"""

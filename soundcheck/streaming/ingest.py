@@ -47,3 +47,7 @@ def subscription_events_ingest(spark: SparkSession, root: str, out: str | None =
     paths = stream_paths(spark, root, "events_ingest", out)
     src = source or f"{root}/subscription_events.parquet"
     return dedup_ingest(spark, src, EVENTS, "event_id", paths.result, paths.checkpoint, files_per_batch)
+
+
+# Batch statement of the de-duplicated event table (replayed copies are identical).
+SUBSCRIPTION_EVENTS_INGEST_SQL = "SELECT DISTINCT ON (event_id) * FROM subscription_events"
