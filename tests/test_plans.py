@@ -1,5 +1,8 @@
 """Plan checks: no Python UDFs or Cartesian products, filters and column pruning reach the scan."""
 
+import contextlib
+import io
+
 import pytest
 
 from soundcheck.plans import alerts, churn, fraud, geography, segments
@@ -7,7 +10,10 @@ from tests.conftest import data_dir
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
 
 
 @pytest.mark.parametrize("build", [
