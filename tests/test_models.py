@@ -20,8 +20,8 @@ def test_skip_model_beats_chance(spark):
 
 
 def test_churn_scores_rank_churners(spark):
-    scored = churn_risk_scores(spark, data_dir("sf0.01")).cache()
+    scored = churn_risk_scores(spark, data_dir("sf0.1")).cache()
     assert scored.count() == scored.select("user_id", "month_start").distinct().count()
     assert scored.where("month_start < DATE'2024-07-01'").count() == 0
-    if scored.where("label").count() >= 10:
+    if scored.where("label").count() >= 100:
         assert _auc(scored, "churn_score", "label") >= 0.62
