@@ -25,3 +25,25 @@ def test_churn_scores_rank_churners(spark):
     assert scored.where("month_start < DATE'2024-07-01'").count() == 0
     if scored.where("label").count() >= 100:
         assert _auc(scored, "churn_score", "label") >= 0.62
+
+
+def test_segments_cover_every_listener_once(spark):
+    from soundcheck.models.segments import listener_engagement_segments
+
+    root = data_dir("sf0.01")
+    seg = listener_engagement_segments(spark, root, k=4).cache()
+    listeners = spark.read.parquet(f"{root}/listening_sessions.parquet").select("user_id").distinct().count()
+    assert seg.count() == listeners == seg.select("user_id").distinct().count()
+    assert sorted(r.segment for r in seg.select("segment").distinct().collect()) == [1, 2, 3, 4]
+
+
+def test_propensity_scores_free_listeners(spark):
+    from soundcheck.models.segments import free_to_paid_propensity
+
+    root = data_dir("sf0.01")
+    scored = free_to_paid_propensity(spark, root).cache()
+    free = spark.read.parquet(f"{root}/users.parquet").where("subscription_tier = 'Free'").select("user_id")
+    assert scored.join(free, "user_id", "left_anti").count() == 0
+    assert scored.where("propensity < 0 OR propensity > 1").count() == 0
+    ranks = [r.rank for r in scored.collect()]
+    assert ranks == list(range(1, len(ranks) + 1))
