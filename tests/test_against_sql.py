@@ -2,7 +2,6 @@
 copy with nulls, repeated rows and repeated keys."""
 
 import importlib
-import os
 
 import pytest
 
