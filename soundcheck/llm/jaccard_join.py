@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from soundcheck.llm.components import components
 from soundcheck.llm.shared import keyed_texts, real_id, stored, text_slices
-from soundcheck.llm.words import STEP, Words, mixed
+from soundcheck.llm.words import STEP, Words, distinct, mixed
 
 #: Chance, for a pair just alike enough, to be missed under one order.
 MISS = 1e-8
@@ -48,7 +48,7 @@ def _gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     grams = words.runs(n)
     for first, last in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
         if last - first >= n:
-            yield np.unique(grams[first: last - n + 1])
+            yield distinct(grams[first: last - n + 1])
         elif last > first:  # one n-gram of its own kind for each length
             short = words.hashes[first:last]
             while len(short) > 1:

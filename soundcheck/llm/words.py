@@ -43,6 +43,12 @@ def _lower() -> np.ndarray:
     return table
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, sorted."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 #: Masks that keep the first 0 to 8 bytes of a little-endian number.
 _KEEP = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=U64)
 
