@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundcheck.llm.shared import keyed_texts, real_id, text_slices
+from soundcheck.llm.shared import keyed_texts, real_id, stored, text_key, text_slices
 from soundcheck.llm.words import PUNCTUATION, Words, distinct
 
 #: Items per index; a larger benchmark is searched as several indexes of this size.
@@ -160,6 +160,17 @@ def find_test_items(docs: DataFrame, items: DataFrame, threshold: float = 0.5, o
 
     ``overlap`` of the question and half that of the answer must be found.
     """
+    found = _matches(docs, items, threshold, overlap)
+    return found.select(real_id(F.col("key")).alias("doc_id"), "item_id", "score", "question_overlap", "answer_overlap")
+
+
+def without_test_items(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` that contain none of the ``items``, with all their columns."""
+    found = stored(_matches(docs, items, threshold, overlap).select(F.col("key").alias("_dropped")).distinct())
+    return docs.join(found, text_key(docs["doc_id"], docs["text"]) == F.col("_dropped"), "left_anti")
+
+
+def _matches(docs: DataFrame, items: DataFrame, threshold: float, overlap: float) -> DataFrame:
     texts, found = keyed_texts(docs), None
     numbered = items.select("item_id", "text").where(F.col("item_id").isNotNull())
     groups = 1 + numbered.count() // INDEX_ITEMS
@@ -169,9 +180,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, threshold: float = 0.5, o
         if index is not None:
             hits = texts.mapInArrow(_finder(index, threshold, overlap), _MATCHES)
             found = hits if found is None else found.union(hits)
-    if found is None:
-        found = docs.sparkSession.createDataFrame([], _MATCHES)
-    return found.select(real_id(F.col("key")).alias("doc_id"), "item_id", "score", "question_overlap", "answer_overlap")
+    return found if found is not None else docs.sparkSession.createDataFrame([], _MATCHES)
 
 
 def documents_with_test_items(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from soundcheck.llm.components import components
-from soundcheck.llm.shared import keyed_texts, real_id, stored, text_slices
+from soundcheck.llm.shared import keyed_texts, real_id, stored, text_key, text_slices
 from soundcheck.llm.words import STEP, Words, distinct, mixed
 
 #: Chance, for a pair just alike enough, to be missed under one order.
@@ -139,6 +139,12 @@ def ngram_components(docs: DataFrame, n: int = 5, likeness: Fraction = Fraction(
                      block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per document: ``n_shingles``, the size of its set, and ``component_id``, the smallest
     ``doc_id`` that links of at least ``likeness`` lead to, its own included."""
+    return _components(docs, n, likeness, block_rows).select(
+        real_id(F.col("key")).alias("doc_id"), F.col("size").alias("n_shingles"), real_id(F.col("root")).alias("component_id"))
+
+
+def _components(docs: DataFrame, n: int, likeness: Fraction, block_rows: int) -> DataFrame:
+    """``key``, ``size`` and ``root`` of every row."""
     texts = keyed_texts(docs)
     sketches = stored(texts.mapInArrow(
         _sketcher(n, likeness), "key long, size long, name binary, first array<long>, second array<long>"))
@@ -175,10 +181,14 @@ def ngram_components(docs: DataFrame, n: int = 5, likeness: Fraction = Fraction(
         .join(classes, "name", "left")
         .join(linked.withColumnRenamed("id", "leader"), "leader", "left")
     )
-    return found.select(
-        real_id(F.col("key")).alias("doc_id"), F.col("size").alias("n_shingles"),
-        real_id(F.coalesce("root", "leader", "key")).alias("component_id"),
-    )
+    return found.select("key", "size", F.coalesce("root", "leader", "key").alias("root"))
+
+
+def one_per_component(docs: DataFrame, n: int = 5, likeness: Fraction = Fraction(4, 5)) -> DataFrame:
+    """The rows of ``docs`` whose document has the smallest id of its component, with all their columns."""
+    found = _components(docs, n, likeness, BLOCK_ROWS)
+    dropped = found.where("root != key").select(F.col("key").alias("_dropped"))
+    return docs.join(dropped, text_key(docs["doc_id"], docs["text"]) == F.col("_dropped"), "left_anti")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
