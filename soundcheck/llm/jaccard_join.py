@@ -1,15 +1,12 @@
 """Joining documents whose sets of word n-grams are alike (Jaccard similarity).
 
-Multiple-global-order filtering: put the n-grams in a global random order, and two alike sets
-share one among their first few.  The same holds under a second, independent order.
-Documents become candidates only by sharing a prefix n-gram under both orders, which a
-common phrase alone rarely brings about.  Candidates that hang together form a cell; true
-links never leave a cell, and within it every similarity is computed exactly from the texts.
-
-Prefixes: sets of n members with similarity s share one of their first
-n - ceil(s n) + 1 members under any order.  Long sets use fewer: under a random order they
-have none in common among the first k with a probability of at most (1 - s)^k, and k is
-chosen so that this is below ``MISS``.
+Multiple-global-order filtering: put all n-grams in a random global order, and two sets of
+similarity s start with the same n-gram with probability s.  Candidates must agree on this
+under ``ORDERS`` different orders at once, which sets that merely share a common passage hardly ever
+do.  As alike sets may fail too, the test is repeated with new orders until a pair that is
+just alike enough passes at least once, but for a chance below ``MISS``.  Candidates that hang
+together form a cell; links do not leave it, and within it every similarity is computed
+exactly from the texts.
 
 Documents with equal sets are one class and take part once.  A cell of many documents is
 checked in blocks, every pair of blocks in a task of its own.
@@ -34,7 +31,9 @@ from soundcheck.llm.components import components
 from soundcheck.llm.shared import keyed_texts, real_id, stored, text_key, text_slices
 from soundcheck.llm.words import STEP, Words, distinct, mixed
 
-#: Chance, for a pair just alike enough, to be missed under one order.
+#: Orders under which candidates must agree at once.
+ORDERS = 6
+#: Chance, for a pair just alike enough, not to become candidates.
 MISS = 1e-8
 #: Documents in a block of a cell, and texts (by bytes) that one task checks.
 BLOCK_ROWS = 1500
@@ -59,24 +58,27 @@ def _gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
 
 
 def _sketcher(n: int, likeness: Fraction) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    longest = math.ceil(math.log(MISS) / math.log(1 - likeness))
-    seeds = mixed(np.arange(1, 3, dtype=np.uint64) * STEP)
+    tests = math.ceil(math.log(MISS) / math.log(1 - float(likeness) ** ORDERS))
+    orders = mixed(np.arange(1, tests * ORDERS + 1, dtype=np.uint64) * STEP) | np.uint64(1)
+
+    def agree(grams: np.ndarray) -> np.ndarray:
+        """One number per test: equal for sets with the same first n-gram under all its orders."""
+        first = np.full(len(orders), np.iinfo(np.uint64).max, np.uint64)
+        for at in range(0, len(grams), 256):
+            np.minimum(first, (grams[at: at + 256, None] * orders).min(axis=0), out=first)
+        total = np.arange(tests, dtype=np.uint64)
+        for place in first.reshape(tests, ORDERS).T:
+            total = mixed(total * STEP + place)
+        return total.view(np.int64)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", SLICE_BYTES):
-            sizes, names, prefixes = [], [], ([], [])
-            for grams in _gram_sets(part["text"], n):
-                size = len(grams)
-                sizes.append(size)
-                names.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if size else None)
-                k = min(longest, size - math.ceil(likeness * size) + 1) if size else 0
-                for seed, out in zip(seeds, prefixes):
-                    placed = mixed(grams ^ seed)
-                    out.append((np.partition(placed, k - 1)[:k] if 0 < k < size else placed).view(np.int64))
+            sets = list(_gram_sets(part["text"], n))
             yield pa.record_batch([
-                part["key"], pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
-                *[pa.array(x, pa.list_(pa.int64())) for x in prefixes],
-            ], names=["key", "size", "name", "first", "second"])
+                part["key"], pa.array([len(x) for x in sets], pa.int64()),
+                pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets], pa.binary()),
+                pa.array([agree(x) if len(x) else None for x in sets], pa.list_(pa.int64())),
+            ], names=["key", "size", "name", "tests"])
 
     return sketch
 
@@ -147,13 +149,12 @@ def _components(docs: DataFrame, n: int, likeness: Fraction, block_rows: int) ->
     """``key``, ``size`` and ``root`` of every row."""
     texts = keyed_texts(docs)
     sketches = stored(texts.mapInArrow(
-        _sketcher(n, likeness), "key long, size long, name binary, first array<long>, second array<long>"))
+        _sketcher(n, likeness), "key long, size long, name binary, tests array<long>"))
     classes = sketches.where("size > 0").groupBy("name").agg(F.min("key").alias("leader"))
     leaders = sketches.join(classes.select(F.col("leader").alias("key")), "key", "left_semi").dropDuplicates(["key"])
-    shared = Window.partitionBy("pair").orderBy("key")
+    shared = Window.partitionBy("test").orderBy("key")
     candidates = (
-        leaders.select("key", F.explode("first").alias("one"), "second")
-        .select("key", F.explode(F.transform("second", lambda two: F.xxhash64("one", two))).alias("pair"))
+        leaders.select("key", F.explode("tests").alias("test"))
         .select("key", F.first("key").over(shared).alias("hub"))
         .where("key != hub").distinct()
     )
