@@ -154,7 +154,7 @@ KINDS = {
     "access_key": (r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)", _access_key),
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
-_HINT = re.compile(r"[0-9@]")
+_HINT = re.compile(r"[0-9@]|AKIA")
 
 
 def pseudonymised(text: str, key: bytes, back: bool = False) -> tuple[str, list[str]]:
