@@ -1,7 +1,7 @@
 """Display labels for headline figures (currency, thousands, percent, seconds).
 
-Numbers are first rounded half to even on the double value, then formatted with comma
-thousands separators, so the text never depends on the formatter's own tie rule.
+Numbers are formatted from their exact double value, ties going to the even digit, with comma
+thousands separators.
 """
 
 from __future__ import annotations
@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from soundcheck.functions.columns import round_even
-
-STYLES = ("currency", "thousands", "percent", "seconds")
+STYLES = ("currency", "thousands", "percent", "signed_percent", "seconds")
 
 
 def format_measure(c: Column | str, style: str, digits: int = 0) -> Column:
@@ -20,19 +18,23 @@ def format_measure(c: Column | str, style: str, digits: int = 0) -> Column:
     * ``currency``: ``$`` then the number, e.g. ``$1,234`` or ``$-56``
     * ``thousands``: ``12,345``
     * ``percent``: a fraction shown as percent, e.g. 0.1234 -> ``12.3%`` with ``digits=1``
+    * ``signed_percent``: the same with its sign, e.g. ``+12%``; zero has none
     * ``seconds``: ``182s``
     """
     x = F.col(c) if isinstance(c, str) else c
     x = x.cast("double")
-    if style == "percent":
+    if style in ("percent", "signed_percent"):
         x = x * F.lit(100.0)
     if style not in STYLES:
         raise ValueError(f"style must be one of {STYLES}")
-    text = F.format_number(round_even(x, digits), digits)
+    text = F.format_number(x, digits)
     if style == "currency":
         return F.concat(F.lit("$"), text)
     if style == "percent":
         return F.concat(text, F.lit("%"))
+    if style == "signed_percent":
+        rises = (x > 0) & text.rlike("[1-9]")
+        return F.concat(F.when(rises, "+").otherwise(""), text, F.lit("%"))
     if style == "seconds":
         return F.concat(text, F.lit("s"))
     return text

@@ -102,10 +102,12 @@ def session_quarantine(spark: SparkSession, root: str, out: str | None = None) -
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     write_table(validated, dest, "play_validation", partition_by=["outcome"])
+    # With a declared schema, an outcome without rows is an empty table and not a missing folder.
+    written = spark.read.schema(validated.schema).parquet(f"{dest}/play_validation")
     cols = [f.name for f in PLAYS.fields]
-    clean = spark.read.parquet(f"{dest}/play_validation/outcome=clean").select(*cols)
+    clean = written.where("outcome = 'clean'").select(*cols)
     clean.createOrReplaceTempView("plays_clean")
-    quarantine = spark.read.parquet(f"{dest}/play_validation/outcome=quarantine").select(*cols, "reason")
+    quarantine = written.where("outcome = 'quarantine'").select(*cols, "reason")
     quarantine.createOrReplaceTempView("plays_quarantine")
     return quarantine.select("session_id", "user_id", "reason")
 

@@ -79,11 +79,14 @@ def churn_panel(t: Catalog, first: dt.date, last: dt.date, lookback: int = 60, h
             F.count(F.lit(1)).alias("events_before"),
         )
     )
-    churn_month = F.trunc(F.to_date("event_ts"), "month")
+    # A churn counts for every month start in the horizon before it: one on 2 March also for 1 February.
+    starts = F.sequence(F.trunc(F.date_sub(F.to_date("event_ts"), horizon), "month"),
+                        F.trunc(F.to_date("event_ts"), "month"), F.expr("INTERVAL 1 MONTH"))
     labels = (
         ev.where(F.col("event_type") == "churn")
-        .select("user_id", churn_month.alias("month_start"),
-                F.timestamp_diff("SECOND", churn_month.cast("timestamp_ntz"), F.col("event_ts")).alias("_s"))
+        .select("user_id", "event_ts", F.explode(starts).alias("month_start"))
+        .select("user_id", "month_start",
+                F.timestamp_diff("SECOND", F.col("month_start").cast("timestamp_ntz"), F.col("event_ts")).alias("_s"))
         .where(F.col("_s") < horizon * 86400)
         .select("user_id", "month_start").distinct().withColumn("label", F.lit(True))
     )

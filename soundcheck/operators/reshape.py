@@ -4,27 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def dense_crosstab(df: DataFrame, row: str, column: str, value: str = "sessions") -> DataFrame:
     """Row counts for every (row, column) pair of observed values, absent pairs as 0.
 
-    Rows with a null ``row`` or ``column`` are left out.  Counting is one aggregation of
-    ``df``; the set of observed column values is a one-row scalar subquery over those
-    counts (bounded by the column's cardinality), exploded against each observed row
-    value, so the grid is exactly the output and nothing else is paired.
+    Rows with a null ``row`` or ``column`` are left out.  ``df`` is read and counted once; each
+    row value then holds its counts in a map, and a window over these few maps gives every
+    row value the list of all observed column values.
     """
     counts = (
         df.where(F.col(row).isNotNull() & F.col(column).isNotNull())
         .groupBy(row, column)
         .agg(F.count(F.lit(1)).alias(value))
     )
-    domain = counts.agg(F.array_sort(F.collect_set(column))).scalar()
-    grid = counts.select(row).distinct().select(row, F.explode(domain).alias(column))
-    return grid.join(counts, [row, column], "left").select(
-        row, column, F.coalesce(F.col(value), F.lit(0)).cast("long").alias(value)
+    cells = counts.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(column, value))).alias("_cells"))
+    every = F.array_distinct(F.flatten(F.collect_list(F.map_keys("_cells")).over(Window.partitionBy())))
+    return (
+        cells.select(row, "_cells", every.alias("_every"))
+        .select(row, "_cells", F.explode("_every").alias(column))
+        .select(row, column, F.coalesce(F.try_element_at("_cells", F.col(column)), F.lit(0)).cast("long").alias(value))
     )
 
 

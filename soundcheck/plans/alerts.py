@@ -3,13 +3,13 @@ weekly churn warnings.
 
 Plays are first reduced to one row per user and week (or day); windows then run per
 user over those rows, bounded by the number of weeks (days) in the data, whatever the
-number of plays.  Silent weeks come from a per-user grid of Mondays so that ``lag``
-never skips them.  Thresholds compare integers, so boundaries are exact.
+number of plays.  Only active weeks and the silent week after each matter, so no other
+weeks get a row.  Thresholds compare integers, so boundaries are exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundcheck.functions.columns import week_start
@@ -18,10 +18,10 @@ from soundcheck.plans.segments import free_upgraders
 from soundcheck.sources.catalog import Catalog
 
 
-def weekly_grid(t: Catalog) -> DataFrame:
-    """One row per user and Monday from the user's first active week to the last week whose
-    Sunday is on or before the latest play date; plays, non-null skip flags and skips
-    per week (0 for silent weeks)."""
+def weekly_plays(t: Catalog) -> DataFrame:
+    """One row per user and week (its Monday) with plays, and one with zeros for a silent week that
+    follows an active one, up to the last week whose Sunday is on or before the latest play
+    date; plays, non-null skip flags and skips per week."""
     plays = t.sessions.where(F.col("listen_start_ts").isNotNull())
     weekly = plays.groupBy("user_id", week_start("listen_start_ts").alias("week_start")).agg(
         rows().alias("sessions"),
@@ -29,28 +29,33 @@ def weekly_grid(t: Catalog) -> DataFrame:
         F.count_if(F.col("skipped")).alias("_skips"),
     )
     last_date = plays.agg(F.max(F.to_date("listen_start_ts"))).scalar()
-    last_week = week_start(F.date_sub(last_date, 6))
-    spans = weekly.groupBy("user_id").agg(F.min("week_start").alias("_first"))
-    grid = spans.where(F.col("_first") <= last_week).select(
-        "user_id", F.explode(F.sequence("_first", last_week, F.expr("INTERVAL 7 DAYS"))).alias("week_start")
-    )
-    return grid.join(weekly, ["user_id", "week_start"], "left").select(
-        "user_id",
-        "week_start",
-        F.coalesce(F.col("sessions"), F.lit(0)).alias("sessions"),
-        F.coalesce(F.col("_flagged"), F.lit(0)).alias("_flagged"),
-        F.coalesce(F.col("_skips"), F.lit(0)).alias("_skips"),
+    following = F.date_add("week_start", 7)
+    next_active = F.lead("week_start").over(Window.partitionBy("user_id").orderBy("week_start"))
+    counts = ("sessions", "_flagged", "_skips")
+    active = F.struct("week_start", *counts)
+    silent = F.struct(following.alias("week_start"), *[F.lit(0).cast("long").alias(c) for c in counts])
+    return (
+        weekly.withColumn("_next", next_active)
+        .select("user_id", F.explode(F.when(F.col("_next") == following, F.array(active)).otherwise(F.array(active, silent))).alias("_week"))
+        .select("user_id", "_week.*")
+        .where(F.col("week_start") <= week_start(F.date_sub(last_date, 6)))
     )
 
 
+def _weeks_before(column: str, weeks: int) -> Column:
+    """``column`` of the user's row exactly ``weeks`` earlier; null when there is none."""
+    order = Window.partitionBy("user_id").orderBy("week_start")
+    there = F.lag("week_start", weeks).over(order) == F.date_sub("week_start", 7 * weeks)
+    return F.when(there, F.lag(column, weeks).over(order))
+
+
 @report
 def session_drop_alerts(t: Catalog, drop_pct: int = 30, weeks: int = 2) -> DataFrame:
     """User-weeks ending ``weeks`` consecutive week-on-week falls in plays of at least
     ``drop_pct`` percent, each fall from a non-zero week."""
     keep = 100 - drop_pct
-    order = Window.partitionBy("user_id").orderBy("week_start")
-    g = weekly_grid(t)
-    lags = {k: F.lag("sessions", k).over(order) for k in range(1, weeks + 1)}
+    g = weekly_plays(t)
+    lags = {k: _weeks_before("sessions", k) for k in range(1, weeks + 1)}
     g = g.select("user_id", "week_start", "sessions", *[c.alias(f"_lag{k}") for k, c in lags.items()])
     cond = None
     chain = ["sessions"] + [f"_lag{k}" for k in range(1, weeks + 1)]
@@ -62,7 +67,7 @@ def session_drop_alerts(t: Catalog, drop_pct: int = 30, weeks: int = 2) -> DataF
         F.col("_lag1").cast("long").alias("prev_sessions"),
         F.col("_lag2").cast("long").alias("prev2_sessions") if weeks >= 2 else F.lit(None).cast("long").alias("prev2_sessions"),
     )
-    return out.orderBy("user_id", "week_start")
+    return out
 
 
 _WEEK_GRID_SQL = """
@@ -90,13 +95,12 @@ FROM l WHERE p2 > 0 AND p1 > 0 AND 100 * p1 <= 70 * p2 AND 100 * n <= 70 * p1 OR
 @report
 def weekly_churn_warnings(t: Catalog, skip_pp: int = 5, drop_pct: int = 30) -> DataFrame:
     """User-weeks where the skip rate rose by more than ``skip_pp`` points, or plays fell by
-    more than ``drop_pct`` percent, on the previous grid week."""
-    order = Window.partitionBy("user_id").orderBy("week_start")
-    g = weekly_grid(t).select(
+    more than ``drop_pct`` percent, on the week before."""
+    g = weekly_plays(t).select(
         "*",
-        F.lag("sessions").over(order).alias("prev_sessions"),
-        F.lag("_flagged").over(order).alias("_pf"),
-        F.lag("_skips").over(order).alias("_ps"),
+        _weeks_before("sessions", 1).alias("prev_sessions"),
+        _weeks_before("_flagged", 1).alias("_pf"),
+        _weeks_before("_skips", 1).alias("_ps"),
     )
     # skips/flagged - prev_skips/prev_flagged > skip_pp / 100, cross-multiplied in integers.
     skip_rise = (
@@ -120,7 +124,7 @@ def weekly_churn_warnings(t: Catalog, skip_pp: int = 5, drop_pct: int = 30) -> D
         F.coalesce(volume_drop, F.lit(False)).alias("volume_drop"),
         F.coalesce(skip_rise, F.lit(False)).alias("skip_rise"),
     )
-    return flagged.where(F.col("volume_drop") | F.col("skip_rise")).orderBy("user_id", "week_start")
+    return flagged.where(F.col("volume_drop") | F.col("skip_rise"))
 
 
 WEEKLY_CHURN_WARNINGS_SQL = f"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from soundcheck.sources.schemas import EXPORT_FILE_STEMS, FIXED_DIMENSIONS, SCHEMAS, TABLES
+from soundcheck.sources.schemas import EXPORT_FILE_STEMS, SCHEMAS, TABLES
 
 FORMATS = ("parquet", "csv")
 
@@ -55,21 +55,22 @@ class Catalog:
     """Lazily loaded raw tables of one data set.
 
     ``Catalog.load(spark, root)`` resolves nothing until a table is first used; each table
-    is read once per catalog.  Fixed-size dimensions (artists, genres, countries, devices,
-    plans) come back with a broadcast hint: their row counts do not grow with the data.
+    is read once per catalog.  CSV fields may hold quotes, doubled inside quoted fields; for
+    line breaks inside fields set ``multi_line``, which keeps files from being split.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", multi_line: bool = False):
         if fmt not in FORMATS:
             raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.multi_line = multi_line
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> Catalog:
-        return cls(spark, root, fmt)
+    def load(cls, spark: SparkSession, root: str, fmt: str = "parquet", multi_line: bool = False) -> Catalog:
+        return cls(spark, root, fmt, multi_line)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> Catalog:
@@ -86,6 +87,8 @@ class Catalog:
         return (
             self.spark.read.option("header", True)
             .option("inferSchema", False)
+            .option("escape", '"')
+            .option("multiLine", self.multi_line)
             .option("nullValue", "")
             .option("emptyValue", "")
             .csv(path)
@@ -106,8 +109,7 @@ class Catalog:
             raise KeyError(f"unknown table {name!r}; known: {', '.join(TABLES)}")
         if name not in self._frames:
             self._frames[name] = bind_by_name(self._locate_and_read(name), SCHEMAS[name])
-        df = self._frames[name]
-        return F.broadcast(df) if name in FIXED_DIMENSIONS else df
+        return self._frames[name]
 
     def require(self, names: Iterable[str] = TABLES) -> Catalog:
         """Resolve the named tables now, raising :class:`MissingTableError` for the first absent one."""

@@ -107,10 +107,6 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
-# Dimensions whose row count does not grow with the data (a few hundred rows at most).
-# Only these are broadcast by name; growing tables are left to Spark's size-checked
-# broadcast threshold and adaptive execution.
-FIXED_DIMENSIONS = frozenset({"artists", "genres", "countries", "devices", "plans"})
 
 # File stems of the dashboard export layout (one CSV per table), accepted as a fallback
 # when a table is not found under its own name.

@@ -14,8 +14,9 @@ STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# How far behind the latest event time a row may arrive and still be counted.
-LATENESS = "60 days"
+# Rows up to 60 days behind the latest event time must count.  A row at the watermark itself
+# is late, and the cast to a zoned timestamp may move it by an hour, hence a day more.
+LATENESS = "61 days"
 
 
 @dataclass(frozen=True)
