@@ -4,6 +4,7 @@ from soundcheck.operators.buckets import histogram, quantile_bucket
 from soundcheck.operators.joins import band_join, lookup, mark_join
 from soundcheck.operators.reshape import (
     dense_crosstab,
+    dense_grid,
     order_by_domain,
     pivot_sum,
     reindex_domain,
@@ -17,6 +18,7 @@ from soundcheck.operators.windows import over_index, pct_vs_mean, share_of_total
 __all__ = [
     "band_join",
     "dense_crosstab",
+    "dense_grid",
     "histogram",
     "last_n",
     "lookup",

@@ -11,15 +11,22 @@ from pyspark.sql import functions as F
 def dense_crosstab(df: DataFrame, row: str, column: str, value: str = "sessions") -> DataFrame:
     """Row counts for every (row, column) pair of observed values, absent pairs as 0.
 
-    Rows with a null ``row`` or ``column`` are left out.  ``df`` is read and counted once; each
-    row value then holds its counts in a map, and a window over these few maps gives every
-    row value the list of all observed column values.
+    Rows with a null ``row`` or ``column`` are left out.  ``df`` is read and counted once.
     """
     counts = (
         df.where(F.col(row).isNotNull() & F.col(column).isNotNull())
         .groupBy(row, column)
         .agg(F.count(F.lit(1)).alias(value))
     )
+    return dense_grid(counts, row, column, value)
+
+
+def dense_grid(counts: DataFrame, row: str, column: str, value: str) -> DataFrame:
+    """``counts``, one row per observed pair, with the pairs that are missing added as 0.
+
+    Each row value holds its counts in a map, and a window over these few maps gives every
+    row value the list of all observed column values.
+    """
     cells = counts.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(column, value))).alias("_cells"))
     every = F.array_distinct(F.flatten(F.collect_list(F.map_keys("_cells")).over(Window.partitionBy())))
     return (

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from soundcheck.functions.columns import bucket_order, bucketize
+from soundcheck.functions.columns import bucket_order, bucketize, round_even
 from soundcheck.operators.buckets import quantile_bucket
 from soundcheck.operators.joins import mark_join
-from soundcheck.operators.windows import share_of_total
+from soundcheck.operators.reshape import dense_grid
+from soundcheck.operators.windows import over_index, share_of_total
 from soundcheck.plans.base import div, final_measures, partial_measures, report, rows
 from soundcheck.sources.catalog import Catalog
 
@@ -55,6 +56,43 @@ GROUP BY 1, 2 ORDER BY 1
 """
 
 
+@report
+def genre_affinity_by_age(t: Catalog) -> DataFrame:
+    """How much each genre over- or under-indexes in each listener age group against its share of
+    all plays: lift to 2 places, 0.0 for empty cells.
+
+    Plays are counted per listener and genre before they meet the users table.
+    """
+    ages = t.users.select("user_id", age_group("age").alias("age_group")).where(F.col("age_group").isNotNull())
+    counts = (
+        t.sessions.groupBy("user_id", "genre_id").agg(rows().alias("n"))
+        .join(t.genres.select("genre_id", "genre_name"), "genre_id")
+        .join(ages, "user_id")
+        .groupBy("age_group", "genre_name").agg(F.sum("n").alias("sessions"))
+    )
+    lifted = over_index(dense_grid(counts, "age_group", "genre_name", "sessions"), "age_group", "genre_name", "sessions")
+    return lifted.select(
+        bucket_order("age_group", AGE_LABELS).alias("sort_order"), "age_group", "genre_name", "sessions",
+        F.coalesce(round_even("over_index", 2), F.lit(0.0)).alias("over_index"),
+    )
+
+
+GENRE_AFFINITY_BY_AGE_SQL = """
+WITH u AS (SELECT user_id, CASE WHEN age > 0 AND age <= 25 THEN 1 WHEN age > 25 AND age <= 35 THEN 2
+                                WHEN age > 35 AND age <= 45 THEN 3 WHEN age > 45 AND age <= 55 THEN 4
+                                WHEN age > 55 AND age <= 100 THEN 5 END AS o FROM users),
+p AS (SELECT u.o, g.genre_name FROM listening_sessions s JOIN u USING (user_id) JOIN genres g USING (genre_id) WHERE u.o IS NOT NULL),
+grid AS (SELECT * FROM (SELECT DISTINCT o FROM p), (SELECT DISTINCT genre_name FROM p)),
+n AS (SELECT o, genre_name, count(*) AS n FROM p GROUP BY 1, 2),
+x AS (SELECT grid.o, grid.genre_name, coalesce(n.n, 0)::BIGINT AS sessions FROM grid LEFT JOIN n USING (o, genre_name)),
+y AS (SELECT *, sum(sessions) OVER (PARTITION BY o) AS rt, sum(sessions) OVER (PARTITION BY genre_name) AS ct,
+             sum(sessions) OVER () AS gt FROM x)
+SELECT o::INT AS sort_order, ['<25', '25-34', '35-44', '45-54', '55+'][o] AS age_group, genre_name, sessions,
+       round_even((sessions::DOUBLE / rt) / (ct::DOUBLE / gt) * 100, 0) / 100 AS over_index
+FROM y
+"""
+
+
 @report
 def tier_distribution(t: Catalog) -> DataFrame:
     """Users per stored profile tier (case-sensitive) and their share, largest first."""

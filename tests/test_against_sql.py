@@ -15,7 +15,7 @@ REPORTS = {
     "listening": ["listening_kpis", "monthly_sessions", "seasonality", "tier_engagement", "tier_stats",
                   "tier_measures_long", "weekday_sessions", "weekend_uplift", "device_profile",
                   "monthly_active_listeners"],
-    "segments": ["age_group_profile", "tier_distribution", "conversion_by_quartile", "conversion_lift"],
+    "segments": ["age_group_profile", "genre_affinity_by_age", "tier_distribution", "conversion_by_quartile", "conversion_lift"],
     "geography": ["country_stats", "tier_mix_by_country", "country_genre_over_index", "top_affinities",
                   "conversion_opportunity"],
     "content": ["genre_revenue", "genre_concentration", "algorithmic_comparison", "top_artists", "user_top_genre"],
