@@ -1,12 +1,17 @@
 """Continuously maintained aggregates over arriving plays and subscription events.
 
-Design: the stream de-duplicates (by play id, event id, or listener and hour) within a
-60-day event-time watermark, so rows up to 60 days behind the latest event time seen are
-still counted and each id counts once.  Each micro-batch then aggregates its new rows and
-overwrites its own ``batch_id=N`` folder of partial results: a batch replayed after a
-failure rewrites the same folder, so nothing is counted twice.  The result table is the
-sum of the partials per key, rewritten after each run.  Only the de-duplication keys are
-held as state; the aggregates themselves are stateless per batch.
+The stream de-duplicates (by play id, event id, or listener and hour) within an event-time
+watermark, so rows up to 60 days behind the latest event time seen are still counted and each
+id counts once.  Every micro-batch adds its new rows to the running totals and rewrites the
+result table, in both only the months that it touches; these are few, as older rows are late.
+
+Each month's totals are kept twice, in two slots.  A batch reads the newer slot written before
+it and overwrites the other, so a batch replayed after a failure starts from the same totals
+as the first time and counts nothing twice.
+
+By default a job processes the files present and stops.  With ``every`` (such as "1 minute")
+it keeps running and looks for new files at that interval; ``spark.streams.active`` lists it.
+Read the result table anew to see later results.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from soundcheck.functions.columns import year_month
 from soundcheck.plans.base import div, fraud_user_ids
@@ -24,43 +30,76 @@ from soundcheck.streaming.common import (
     LATENESS,
     StreamPaths,
     file_stream,
+    make_table,
     run_to_completion,
     stream_paths,
     use_disk_state,
 )
 
 
-def run_partial_aggregate(
+def _replace_parts(df: DataFrame, path: str, *parts: str) -> None:
+    """Overwrite the partitions of the table at ``path`` that ``df`` has rows for."""
+    writer = df.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*parts).parquet(path)
+
+
+def add_to_totals(new: DataFrame, batch_id: int, keys: Sequence[str], path: str, schema: StructType) -> DataFrame:
+    """Add the sums in ``new`` (``month``, ``keys`` and measures) to the totals at ``path``, and
+    return the totals of the months touched."""
+    months = [row["month"] for row in new.select("month").distinct().collect()]
+    touched = new.sparkSession.read.schema(schema).parquet(path).where(F.col("month").isin(months))
+    before = touched.where(F.col("batch_id") < batch_id)
+    newest = before.groupBy("month").agg(F.max_by("slot", "batch_id").alias("slot"))
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in new.schema if f.name not in ("month", *keys)]
+    merged = (
+        new.unionByName(before.join(newest, ["month", "slot"]).select(new.columns))
+        .groupBy("month", *keys)
+        .agg(*sums)
+        .join(newest, "month", "left")
+        .withColumn("slot", F.coalesce(1 - F.col("slot"), F.lit(0)))
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+    )
+    _replace_parts(merged, path, "month", "slot")
+    written = new.sparkSession.read.schema(schema).parquet(path)
+    return written.where(F.col("month").isin(months) & (F.col("batch_id") == batch_id)).drop("slot", "batch_id")
+
+
+def maintain(
     spark: SparkSession,
     rows: DataFrame,
     event_time: str,
     dedup_keys: Sequence[str],
     partial: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
     paths: StreamPaths,
+    every: str | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> DataFrame:
-    """De-duplicate ``rows`` on ``dedup_keys`` within the lateness watermark, write
-    ``partial(batch)`` per micro-batch idempotently, and return the per-batch partials."""
+    """Keep the result table up to date with ``rows``, and return it sorted by ``keys``.
+
+    ``partial`` sums up a batch by ``month`` and ``keys``; ``finish`` turns totals into the result.
+    """
     use_disk_state(spark)
+    sums = partial(spark.createDataFrame([], rows.schema))
+    totals_schema = StructType([*sums.schema.fields]).add("slot", IntegerType()).add("batch_id", LongType())
+    result_schema = finish(sums).schema
+    make_table(spark, paths.totals, totals_schema, "month", "slot")
+    make_table(spark, paths.result, result_schema, "month")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        new = partial(batch.drop("_event_time")).persist()
+        _replace_parts(finish(add_to_totals(new, batch_id, keys, paths.totals, totals_schema)), paths.result, "month")
+        new.unpersist()
+
     # Watermarks need a zoned timestamp; the cast keeps the order of the zone-less times.
     timed = rows.withColumn("_event_time", F.col(event_time).cast("timestamp"))
     deduped = timed.withWatermark("_event_time", LATENESS).dropDuplicatesWithinWatermark(list(dedup_keys))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial(batch.drop("_event_time")).write.mode("overwrite").parquet(f"{paths.batches}/batch_id={batch_id}")
-
-    query = (
-        deduped.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_completion(query)
-    return spark.read.parquet(paths.batches)
-
-
-def _finish(spark: SparkSession, merged: DataFrame, paths: StreamPaths, order: Sequence[str]) -> DataFrame:
-    merged.write.mode("overwrite").parquet(paths.result)
-    return spark.read.parquet(paths.result).orderBy(*order)
+    writer = deduped.writeStream.foreachBatch(add_batch).option("checkpointLocation", paths.checkpoint)
+    if every:
+        writer.trigger(processingTime=every).start()
+    else:
+        run_to_completion(writer.trigger(availableNow=True).start())
+    return spark.read.schema(result_schema).parquet(paths.result).drop("month").orderBy(*keys)
 
 
 def _plays(spark: SparkSession, root: str, source: str | None, files_per_batch: int | None) -> DataFrame:
@@ -73,59 +112,66 @@ def hour_start(ts: str) -> Column:
     return F.window(ts, "1 hour")["start"]
 
 
+def _amount(total: str) -> Column:
+    """A sum of money as a double, 0 where every amount was null."""
+    return F.coalesce(F.col(total), F.lit(0)).cast("double")
+
+
+def _month(ts: str) -> Column:
+    """The month whose totals a row belongs to."""
+    return year_month(ts).alias("month")
+
+
 def stream_hourly_plays_by_market(spark: SparkSession, root: str, out: str | None = None,
-                                  source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                                  source: str | None = None, files_per_batch: int | None = None,
+                                  every: str | None = None) -> DataFrame:
     """Distinct plays per market (country code as sent) in hourly windows of play start."""
     paths = stream_paths(spark, root, "hourly_plays_by_market", out)
     plays = _plays(spark, root, source, files_per_batch).where(F.col("country_code").isNotNull())
 
     def partial(b: DataFrame) -> DataFrame:
-        return b.groupBy(hour_start("listen_start_ts").alias("window_start"), "country_code").agg(
-            F.count(F.lit(1)).alias("plays")
-        )
+        window_start = hour_start("listen_start_ts").alias("window_start")
+        return b.groupBy(_month("listen_start_ts"), window_start, "country_code").agg(F.count(F.lit(1)).alias("plays"))
 
-    parts = run_partial_aggregate(spark, plays, "listen_start_ts", ["session_id"], partial, paths)
-    merged = parts.groupBy("window_start", "country_code").agg(F.sum("plays").cast("long").alias("plays"))
-    return _finish(spark, merged, paths, ["window_start", "country_code"])
+    return maintain(spark, plays, "listen_start_ts", ["session_id"], partial, ["window_start", "country_code"], paths, every)
 
 
 def stream_daily_revenue_by_tier(spark: SparkSession, root: str, out: str | None = None,
-                                 source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                                 source: str | None = None, files_per_batch: int | None = None,
+                                 every: str | None = None) -> DataFrame:
     """Distinct plays and their revenue per day and play-time tier."""
     paths = stream_paths(spark, root, "daily_revenue_by_tier", out)
     plays = _plays(spark, root, source, files_per_batch).where(F.col("subscription_tier").isNotNull())
 
     def partial(b: DataFrame) -> DataFrame:
-        return b.groupBy(F.to_date("listen_start_ts").alias("day"), F.col("subscription_tier").alias("tier")).agg(
+        day, tier = F.to_date("listen_start_ts").alias("day"), F.col("subscription_tier").alias("tier")
+        return b.groupBy(_month("listen_start_ts"), day, tier).agg(
             F.count(F.lit(1)).alias("plays"), F.sum("estimated_revenue_usd").alias("revenue")
         )
 
-    parts = run_partial_aggregate(spark, plays, "listen_start_ts", ["session_id"], partial, paths)
-    merged = parts.groupBy("day", "tier").agg(
-        F.sum("plays").cast("long").alias("plays"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue")
-    )
-    return _finish(spark, merged, paths, ["day", "tier"])
+    return maintain(spark, plays, "listen_start_ts", ["session_id"], partial, ["day", "tier"], paths, every,
+                    lambda totals: totals.withColumn("revenue", _amount("revenue")))
 
 
 def stream_hourly_active_listeners(spark: SparkSession, root: str, out: str | None = None,
-                                   source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                                   source: str | None = None, files_per_batch: int | None = None,
+                                   every: str | None = None) -> DataFrame:
     """Distinct active listeners per hour of play start (unknown users included).
 
     De-duplicating on (listener, hour) makes each listener count once per hour, so the
-    per-batch counts simply add up."""
+    counts of the batches simply add up."""
     paths = stream_paths(spark, root, "hourly_active_listeners", out)
     plays = _plays(spark, root, source, files_per_batch).withColumn("window_start", hour_start("listen_start_ts"))
 
     def partial(b: DataFrame) -> DataFrame:
-        return b.groupBy("window_start").agg(F.count(F.lit(1)).alias("listeners"))
+        return b.groupBy(_month("listen_start_ts"), "window_start").agg(F.count(F.lit(1)).alias("listeners"))
 
-    parts = run_partial_aggregate(spark, plays, "listen_start_ts", ["user_id", "window_start"], partial, paths)
-    merged = parts.groupBy("window_start").agg(F.sum("listeners").cast("long").alias("listeners"))
-    return _finish(spark, merged, paths, ["window_start"])
+    return maintain(spark, plays, "listen_start_ts", ["user_id", "window_start"], partial, ["window_start"], paths, every)
 
 
 def stream_daily_fraud_share(spark: SparkSession, root: str, out: str | None = None,
-                             source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                             source: str | None = None, files_per_batch: int | None = None,
+                             every: str | None = None) -> DataFrame:
     """Distinct plays per day split into the flagged fraud cohort and legitimate listeners.
 
     The flags come from the static users table, joined to each micro-batch."""
@@ -135,20 +181,20 @@ def stream_daily_fraud_share(spark: SparkSession, root: str, out: str | None = N
 
     def partial(b: DataFrame) -> DataFrame:
         marked = b.join(flagged, "user_id", "left")
-        return marked.groupBy(F.to_date("listen_start_ts").alias("day")).agg(
+        return marked.groupBy(_month("listen_start_ts"), F.to_date("listen_start_ts").alias("day")).agg(
             F.count_if(F.col("_fraud").isNotNull()).alias("fraud_plays"),
             F.count_if(F.col("_fraud").isNull()).alias("legit_plays"),
         )
 
-    parts = run_partial_aggregate(spark, plays, "listen_start_ts", ["session_id"], partial, paths)
-    merged = parts.groupBy("day").agg(
-        F.sum("fraud_plays").cast("long").alias("fraud_plays"), F.sum("legit_plays").cast("long").alias("legit_plays")
-    ).withColumn("fraud_share", div(F.col("fraud_plays"), F.col("fraud_plays") + F.col("legit_plays")))
-    return _finish(spark, merged, paths, ["day"])
+    def with_share(totals: DataFrame) -> DataFrame:
+        return totals.withColumn("fraud_share", div(F.col("fraud_plays"), F.col("fraud_plays") + F.col("legit_plays")))
+
+    return maintain(spark, plays, "listen_start_ts", ["session_id"], partial, ["day"], paths, every, with_share)
 
 
 def stream_monthly_mrr_by_event(spark: SparkSession, root: str, out: str | None = None,
-                                source: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                                source: str | None = None, files_per_batch: int | None = None,
+                                every: str | None = None) -> DataFrame:
     """Distinct events and their MRR change per month and event type (as sent); replays,
     which share an event id, count once."""
     paths = stream_paths(spark, root, "monthly_mrr_by_event", out)
@@ -156,16 +202,12 @@ def stream_monthly_mrr_by_event(spark: SparkSession, root: str, out: str | None
     events = file_stream(spark, src, EVENTS, files_per_batch).where(F.col("event_ts").isNotNull())
 
     def partial(b: DataFrame) -> DataFrame:
-        return b.groupBy(year_month("event_ts").alias("year_month"), "event_type").agg(
+        return b.groupBy(_month("event_ts"), year_month("event_ts").alias("year_month"), "event_type").agg(
             F.count(F.lit(1)).alias("events"), F.sum("mrr_change_usd").alias("mrr_change")
         )
 
-    parts = run_partial_aggregate(spark, events, "event_ts", ["event_id"], partial, paths)
-    merged = parts.groupBy("year_month", "event_type").agg(
-        F.sum("events").cast("long").alias("events"),
-        F.coalesce(F.sum("mrr_change"), F.lit(0)).cast("double").alias("mrr_change"),
-    )
-    return _finish(spark, merged, paths, ["year_month", "event_type"])
+    return maintain(spark, events, "event_ts", ["event_id"], partial, ["year_month", "event_type"], paths, every,
+                    lambda totals: totals.withColumn("mrr_change", _amount("mrr_change")))
 
 
 # Batch statements of the same results, for checking the streams against.
@@ -176,6 +218,14 @@ SELECT date_trunc('hour', listen_start_ts) AS window_start, country_code, count(
 FROM d GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+STREAM_DAILY_REVENUE_BY_TIER_SQL = """
+WITH d AS (SELECT DISTINCT ON (session_id) * FROM listening_sessions
+           WHERE listen_start_ts IS NOT NULL AND subscription_tier IS NOT NULL)
+SELECT CAST(listen_start_ts AS DATE) AS day, subscription_tier AS tier, count(*)::BIGINT AS plays,
+       coalesce(sum(estimated_revenue_usd), 0)::DOUBLE AS revenue
+FROM d GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 STREAM_HOURLY_ACTIVE_LISTENERS_SQL = """
 SELECT date_trunc('hour', listen_start_ts) AS window_start, count(DISTINCT user_id)::BIGINT AS listeners
 FROM listening_sessions WHERE listen_start_ts IS NOT NULL GROUP BY 1 ORDER BY 1

@@ -21,16 +21,16 @@ LATENESS = "61 days"
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Folders of one streaming job: its checkpoint, its per-batch output and its result."""
+    """Folders of one streaming job: its checkpoint, its running totals and its result."""
 
     checkpoint: str
-    batches: str
+    totals: str
     result: str
 
     @classmethod
     def under(cls, base: str, name: str) -> StreamPaths:
         root = f"{base}/streams/{name}"
-        return cls(f"{root}/checkpoint", f"{root}/batches", f"{root}/result")
+        return cls(f"{root}/checkpoint", f"{root}/totals", f"{root}/result")
 
 
 def stream_paths(spark: SparkSession, root: str, name: str, out: str | None = None) -> StreamPaths:
@@ -72,3 +72,8 @@ def run_to_completion(query: StreamingQuery) -> None:
     exc = query.exception()
     if exc is not None:
         raise exc
+
+
+def make_table(spark: SparkSession, path: str, schema: StructType, *parts: str) -> None:
+    """Create an empty Parquet table at ``path``; one that is already there keeps its rows."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*parts).parquet(path)

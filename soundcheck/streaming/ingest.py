@@ -1,36 +1,45 @@
 """De-duplicating ingests: arriving play and event files appended to tables holding one row
 per id.
 
-The stream remembers every id it has written (state kept in RocksDB and checkpointed) and
-appends only unseen ids through the exactly-once file sink.  Re-reading input already
-processed, or restarting after a stop at any point, yields the same table.  The first
-copy of an id to arrive is the one kept.
+Each micro-batch drops the ids that the table already has and writes the rest to its own
+``batch_id=N`` folder of the table.  The table itself is the memory, so no state grows with
+the ids seen.  A batch replayed after a stop looks only at the folders before its own and
+overwrites that, so re-reading input or restarting at any point yields the same ids once.
+Each batch reads the id column of the whole table: prefer few large batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from soundcheck.sources.schemas import EVENTS, PLAYS
-from soundcheck.streaming.common import file_stream, run_to_completion, stream_paths, use_disk_state
+from soundcheck.streaming.common import file_stream, make_table, run_to_completion, stream_paths
 
 
-def dedup_ingest(spark: SparkSession, source: str, schema, key: str, table: str, checkpoint: str,
+def dedup_ingest(spark: SparkSession, source: str, schema: StructType, key: str, table: str, checkpoint: str,
                  files_per_batch: int | None = None) -> DataFrame:
     """Append rows of files under ``source`` whose ``key`` has not been written before to the
     Parquet table at ``table``; process what is present now and return the table."""
-    use_disk_state(spark)
-    rows = file_stream(spark, source, schema, files_per_batch).dropDuplicates([key])
+    in_batches = StructType([*schema.fields]).add("batch_id", LongType())
+    make_table(spark, table, in_batches, "batch_id")
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        written = batch.sparkSession.read.schema(in_batches).parquet(table).where(F.col("batch_id") < batch_id)
+        known = written.select(F.col(key).alias("_known"))
+        new = batch.dropDuplicates([key]).join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+        new.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
     query = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table)
+        file_stream(spark, source, schema, files_per_batch)
+        .writeStream.foreachBatch(append_new)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_to_completion(query)
-    return spark.read.schema(schema).parquet(table)
+    return spark.read.schema(in_batches).parquet(table).drop("batch_id")
 
 
 def sessions_incremental_ingest(spark: SparkSession, root: str, out: str | None = None,
