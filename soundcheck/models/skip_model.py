@@ -1,8 +1,8 @@
 """Skip probability of a play from its context, track, listener and tier.
 
 Plays before the split date train a logistic regression; later plays are scored.  Track
-and listener skip tendencies are smoothed rates learned from the training plays only, so
-no label of a scored play reaches its features.
+and listener skip tendencies are smoothed rates learned from the training plays only, and
+a training play is left out of its own rates, so no play's label reaches its features.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundcheck.sources.catalog import Catalog
@@ -21,11 +21,20 @@ from soundcheck.sources.catalog import Catalog
 PRIOR_WEIGHT = 20.0
 
 
-def _smoothed_rate(train: DataFrame, key: str, prior) -> DataFrame:
-    return train.groupBy(key).agg(
-        ((F.sum(F.col("skipped").cast("double")) + prior * PRIOR_WEIGHT) / (F.count(F.lit(1)) + PRIOR_WEIGHT))
-        .alias(f"{key}_skip_rate")
-    )
+def _with_skips(table: DataFrame, train: DataFrame, key: str) -> DataFrame:
+    """``table`` with the number of training plays and skips of each ``key``; keys that only
+    plays have are added."""
+    skips = F.sum(F.col("skipped").cast("long")).alias(f"{key}_skips")
+    counts = train.groupBy(key).agg(F.count(F.lit(1)).alias(f"{key}_plays"), skips)
+    return table.join(counts, key, "full")
+
+
+def _rate(key: str, prior: Column, in_training: bool) -> Column:
+    """Smoothed skip rate of ``key``, from all training plays but the row's own."""
+    own = int(in_training)
+    skips = F.col(f"{key}_skips") - own * F.col("skipped").cast("long")
+    plays = F.col(f"{key}_plays") - own
+    return F.coalesce((skips + prior * PRIOR_WEIGHT) / (plays + PRIOR_WEIGHT), prior)
 
 
 def skip_probability_model(spark: SparkSession, root: str, split: dt.datetime = dt.datetime(2024, 10, 1)) -> DataFrame:
@@ -45,17 +54,14 @@ def skip_probability_model(spark: SparkSession, root: str, split: dt.datetime =
         "user_id", F.coalesce(F.col("is_fraud_cluster").cast("double"), F.lit(0.0)).alias("fraud"),
     )
 
-    def features(df: DataFrame) -> DataFrame:
-        out = (
-            df.join(_smoothed_rate(train, "track_id", prior), "track_id", "left")
-            .join(_smoothed_rate(train, "user_id", prior), "user_id", "left")
-            .join(tracks, "track_id", "left")
-            .join(users, "user_id", "left")
-        )
+    known_tracks, known_users = _with_skips(tracks, train, "track_id"), _with_skips(users, train, "user_id")
+
+    def features(df: DataFrame, in_training: bool) -> DataFrame:
+        out = df.join(known_tracks, "track_id", "left").join(known_users, "user_id", "left")
         return out.select(
             "session_id", "skipped",
-            F.coalesce(F.col("track_id_skip_rate"), prior).alias("track_rate"),
-            F.coalesce(F.col("user_id_skip_rate"), prior).alias("user_rate"),
+            _rate("track_id", prior, in_training).alias("track_rate"),
+            _rate("user_id", prior, in_training).alias("user_rate"),
             F.coalesce(F.col("algorithmic"), F.lit(0.5)).alias("algorithmic"),
             F.coalesce(F.col("duration"), F.lit(0.0)).alias("duration"),
             F.coalesce(F.col("fraud"), F.lit(0.0)).alias("fraud"),
@@ -71,6 +77,6 @@ def skip_probability_model(spark: SparkSession, root: str, split: dt.datetime =
         VectorAssembler(inputCols=numeric + ["tier_vec"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="y", maxIter=50, regParam=0.001),
     ])
-    model = pipeline.fit(features(train).withColumn("y", F.col("skipped").cast("double")))
-    scored = model.transform(features(plays.where(ts >= cut)))
+    model = pipeline.fit(features(train, True).withColumn("y", F.col("skipped").cast("double")))
+    scored = model.transform(features(plays.where(ts >= cut), False))
     return scored.select("session_id", vector_to_array("probability")[1].alias("skip_probability"), "skipped")

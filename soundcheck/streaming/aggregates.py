@@ -43,10 +43,10 @@ def _replace_parts(df: DataFrame, path: str, *parts: str) -> None:
     writer.partitionBy(*parts).parquet(path)
 
 
-def add_to_totals(new: DataFrame, batch_id: int, keys: Sequence[str], path: str, schema: StructType) -> DataFrame:
+def add_to_totals(new: DataFrame, months: list[str], batch_id: int, keys: Sequence[str], path: str,
+                  schema: StructType) -> DataFrame:
     """Add the sums in ``new`` (``month``, ``keys`` and measures) to the totals at ``path``, and
-    return the totals of the months touched."""
-    months = [row["month"] for row in new.select("month").distinct().collect()]
+    return the totals of its ``months``."""
     touched = new.sparkSession.read.schema(schema).parquet(path).where(F.col("month").isin(months))
     before = touched.where(F.col("batch_id") < batch_id)
     newest = before.groupBy("month").agg(F.max_by("slot", "batch_id").alias("slot"))
@@ -88,7 +88,10 @@ def maintain(
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         new = partial(batch.drop("_event_time")).persist()
-        _replace_parts(finish(add_to_totals(new, batch_id, keys, paths.totals, totals_schema)), paths.result, "month")
+        months = [row["month"] for row in new.select("month").distinct().collect()]
+        if months:
+            totals = add_to_totals(new, months, batch_id, keys, paths.totals, totals_schema)
+            _replace_parts(finish(totals), paths.result, "month")
         new.unpersist()
 
     # Watermarks need a zoned timestamp; the cast keeps the order of the zone-less times.

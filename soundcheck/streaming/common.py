@@ -30,7 +30,7 @@ class StreamPaths:
     @classmethod
     def under(cls, base: str, name: str) -> StreamPaths:
         root = f"{base}/streams/{name}"
-        return cls(f"{root}/checkpoint", f"{root}/totals", f"{root}/result")
+        return cls(f"{root}/progress", f"{root}/totals", f"{root}/table")
 
 
 def stream_paths(spark: SparkSession, root: str, name: str, out: str | None = None) -> StreamPaths:

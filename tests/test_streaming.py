@@ -98,7 +98,8 @@ def test_a_replayed_batch_counts_once(spark):
 
     def add(batch_id, *rows):
         new = spark.createDataFrame(rows, "month string, day int, plays long")
-        return sorted(tuple(r) for r in add_to_totals(new, batch_id, ["day"], path, schema).select("month", "day", "plays").collect())
+        totals = add_to_totals(new, sorted({row[0] for row in rows}), batch_id, ["day"], path, schema)
+        return sorted(tuple(row) for row in totals.select("month", "day", "plays").collect())
 
     add(0, ("2024-01", 1, 5), ("2024-02", 1, 7))
     add(1, ("2024-01", 1, 1))
