@@ -11,11 +11,11 @@ from soundcheck.functions.columns import (
     label_text,
     map_values,
     month_abbr,
-    parse_timestamp,
     rate,
     round_even,
     scale_measure,
     week_start,
+    weekday_name,
     year_month,
 )
 from soundcheck.functions.labels import format_measure
@@ -32,10 +32,10 @@ __all__ = [
     "label_text",
     "map_values",
     "month_abbr",
-    "parse_timestamp",
     "rate",
     "round_even",
     "scale_measure",
     "week_start",
+    "weekday_name",
     "year_month",
 ]

@@ -19,11 +19,6 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp(c: Column | str) -> Column:
-    """Text to a zone-less timestamp; malformed text raises under ANSI mode."""
-    return _c(c).cast("timestamp_ntz")
-
-
 def year_month(c: Column | str) -> Column:
     """``yyyy-MM`` month key; null stays null."""
     return F.date_format(_c(c), "yyyy-MM")
@@ -40,6 +35,11 @@ def month_abbr(c: Column | str) -> Column:
     return F.date_format(_c(c), "MMM")
 
 
+def weekday_name(c: Column | str) -> Column:
+    """``Monday`` .. ``Sunday`` of a timestamp."""
+    return F.date_format(_c(c), "EEEE")
+
+
 def week_start(c: Column | str) -> Column:
     """The Monday (a date) of the week holding the timestamp or date."""
     d = F.to_date(_c(c))

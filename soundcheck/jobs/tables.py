@@ -4,10 +4,12 @@ each subscriber's current tier."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundcheck.functions.columns import WEEKDAYS
+from soundcheck.functions.columns import weekday_name
 from soundcheck.jobs.output import output_root, write_table
 from soundcheck.plans.churn import event_tier
 from soundcheck.plans.enriched import enriched_sessions
@@ -16,15 +18,17 @@ from soundcheck.sources.catalog import Catalog
 from soundcheck.sources.schemas import PLAYS, TABLES
 
 
-def load_star_schema(spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
+def load_star_schema(spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet",
+                     multi_line: Collection[str] = ()) -> DataFrame:
     """Load the nine raw tables with declared types and write them as typed Parquet tables.
 
     Every table is resolved before anything is written, so a missing table stops the job
     with a :class:`~soundcheck.MissingTableError` naming it and no output.  Each written
     table is registered as a temporary view under its name.  Returns one row per table:
     ``table_name`` and ``rows`` loaded (counted from the written files' metadata).
+    ``multi_line`` names the tables whose CSV fields may hold line breaks.
     """
-    t = Catalog.load(spark, root, fmt).require(TABLES)
+    t = Catalog.load(spark, root, fmt, multi_line).require(TABLES)
     dest = output_root(spark, root, out) + "/typed"
     counts = None
     for name in TABLES:
@@ -58,10 +62,9 @@ def play_rejection_reason(t: Catalog) -> DataFrame:
     codes = t.countries.select(F.col("country_code").alias("_code")).distinct().withColumn("_code_ok", F.lit(True))
     tiers = t.plans.select(F.col("plan_name").alias("_tier")).distinct().withColumn("_tier_ok", F.lit(True))
     ts = F.col("listen_start_ts")
-    day_name = F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.weekday(ts) + 1)
     reason = (
         F.when(ts.isNull(), F.lit("missing_time"))
-        .when(F.col("session_weekday").isNull() | (F.col("session_weekday") != day_name), F.lit("bad_weekday"))
+        .when(F.col("session_weekday").isNull() | (F.col("session_weekday") != weekday_name(ts)), F.lit("bad_weekday"))
         .when(F.col("_code_ok").isNull(), F.lit("bad_country"))
         .when(F.col("_tier_ok").isNull(), F.lit("bad_tier"))
         .when(F.col("listen_seconds").isNull() | (F.col("listen_seconds") < 0), F.lit("bad_listen"))

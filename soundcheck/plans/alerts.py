@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from soundcheck.functions.columns import week_start
+from soundcheck.functions.columns import map_values, week_start
+from soundcheck.operators.reshape import union_tagged
 from soundcheck.plans.base import report, rows
 from soundcheck.plans.segments import free_upgraders
 from soundcheck.sources.catalog import Catalog
@@ -156,7 +157,7 @@ def skip_spike_alerts(t: Catalog, days: int = 7, threshold_pct: int = 25) -> Dat
         F.sum("_n").over(trailing).cast("long").alias("sessions_7d"),
         F.sum("_s").over(trailing).cast("long").alias("skips_7d"),
     )
-    return rolled.where(F.col("skips_7d") * 100 > F.col("sessions_7d") * threshold_pct).orderBy("user_id", "day")
+    return rolled.where(F.col("skips_7d") * 100 > F.col("sessions_7d") * threshold_pct)
 
 
 SKIP_SPIKE_ALERTS_SQL = """
@@ -190,7 +191,6 @@ def free_stagnation_alerts(t: Catalog, min_sessions: int = 50, days: int = 90, a
         per_user.where((F.col("sessions") >= min_sessions) & (F.col("first_play_ts") <= since))
         .join(free_users, "user_id", "left_semi")
         .join(recent_upgrades, "user_id", "left_anti")
-        .orderBy("user_id")
     )
 
 
@@ -204,3 +204,52 @@ WHERE p.sessions >= 50 AND p.first_play_ts <= a.as_of - INTERVAL 90 DAY
                         AND user_id IS NOT NULL AND event_ts > a.as_of - INTERVAL 90 DAY AND event_ts <= a.as_of)
 ORDER BY 1
 """
+
+
+# What the campaign team does about each warning.
+CAMPAIGN_ACTIONS = {
+    "session_drop": 'Push personalised "We miss you" playlist',
+    "skip_spike": "Refresh recommendation engine seed tracks",
+    "free_stagnation": "Targeted discount trial (1-month 50% off Premium)",
+}
+
+
+@report
+def churn_intervention_list(t: Catalog) -> DataFrame:
+    """Every listener to whom an early-warning rule applies at the end of the data, with the action to take.
+
+    * ``session_drop``: an alert for the last full week
+    * ``skip_spike``: over a quarter of the plays of the last seven dates were skipped
+    * ``free_stagnation``: the alert of that name
+
+    The first two read only the plays of the last weeks.
+    """
+    ts = F.col("listen_start_ts")
+    last_date = t.sessions.agg(F.max(F.to_date(ts))).scalar()
+    last_week = week_start(F.date_sub(last_date, 6))
+    recent = t.sessions.where(ts >= F.date_sub(last_week, 14).cast("timestamp_ntz"))
+    drops = session_drop_alerts(Catalog.from_frames(t.spark, {"listening_sessions": recent})).where(
+        F.col("week_start") == last_week
+    )
+    spikes = (
+        t.sessions.where(ts >= F.date_sub(last_date, 6).cast("timestamp_ntz"))
+        .groupBy("user_id")
+        .agg(rows().alias("_n"), F.count_if(F.col("skipped")).alias("_skips"))
+        .where(F.col("_skips") * 100 > F.col("_n") * 25)
+    )
+    listeners = {"session_drop": drops, "skip_spike": spikes, "free_stagnation": free_stagnation_alerts(t)}
+    tagged = union_tagged({rule: found.select("user_id") for rule, found in listeners.items()}, "rule")
+    return tagged.withColumn("action", map_values("rule", CAMPAIGN_ACTIONS))
+
+
+CHURN_INTERVENTION_LIST_SQL = f"""
+WITH d AS (SELECT max(CAST(listen_start_ts AS DATE)) AS d FROM listening_sessions),
+w AS ({SESSION_DROP_ALERTS_SQL}),
+f AS ({FREE_STAGNATION_ALERTS_SQL}),
+s AS (SELECT user_id FROM listening_sessions, d WHERE CAST(listen_start_ts AS DATE) BETWEEN d.d - 6 AND d.d
+      GROUP BY 1 HAVING 100 * count(*) FILTER (WHERE skipped) > 25 * count(*))
+SELECT user_id, 'session_drop' AS rule, '{CAMPAIGN_ACTIONS["session_drop"]}' AS action FROM w, d
+WHERE week_start = CAST(date_trunc('week', d.d - 6) AS DATE)
+UNION ALL SELECT user_id, 'skip_spike', '{CAMPAIGN_ACTIONS["skip_spike"]}' FROM s
+UNION ALL SELECT user_id, 'free_stagnation', '{CAMPAIGN_ACTIONS["free_stagnation"]}' FROM f
+"""

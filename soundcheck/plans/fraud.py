@@ -15,7 +15,7 @@ from soundcheck.functions.columns import year_month
 from soundcheck.operators.buckets import histogram_bin
 from soundcheck.operators.joins import mark_join
 from soundcheck.operators.reshape import domain_frame
-from soundcheck.operators.sampling import sample_n
+from soundcheck.operators.topk import top_k_per_group
 from soundcheck.plans.base import (
     cohort_label,
     div,
@@ -262,17 +262,31 @@ FROM p, r GROUP BY cohort, bin, r.lo, r.hi ORDER BY 1, 2
 def listen_duration_distribution(t: Catalog, n: int = 5000, bins: int = 40, seed: int = 42) -> DataFrame:
     """Histogram of listen length over a uniform random sample of up to ``n`` plays per cohort.
 
-    Each cohort's sample is the ``n`` plays with the smallest seeded hash (a per-partition
-    top-n, merged), so the result is reproducible and no task holds a whole cohort.
-    Bins span the full range of both cohorts, as in :func:`listen_duration_histogram`.
+    Each cohort's sample is the ``n`` plays with the smallest seeded hash, so the result is
+    reproducible.  Bins span the full range of both cohorts, as in :func:`listen_duration_histogram`.
+
+    Cohort sizes, known from counts per listener, tell how small a hash must be to come into
+    question.  Plays above that bound, set for over twice the rows needed, are left out before
+    the join with users and the ranking.
     """
     lo, hi = _listen_range(t)
-    plays = flag_fraud(t.sessions.where(F.col("listen_seconds").isNotNull()), t)
+    valued = t.sessions.where(F.col("listen_seconds").isNotNull())
+    sizes = flag_fraud(valued.groupBy("user_id").agg(rows().alias("_n")), t).agg(
+        F.sum(F.when(F.col("is_fraud"), F.col("_n"))).alias("fraud"),
+        F.sum(F.when(~F.col("is_fraud"), F.col("_n"))).alias("legitimate"),
+    )
+    wanted = F.lit(2.0 * n + 100)
+    fraud_share = F.coalesce(F.try_divide(wanted, sizes.select("fraud").scalar()), F.lit(0.0))
+    legitimate_share = F.coalesce(F.try_divide(wanted, sizes.select("legitimate").scalar()), F.lit(0.0))
     key = ["session_id", "listen_seconds", "skipped", "user_id", "listen_start_ts"]
-    samples = None
-    for label, cond in (("Fraud", F.col("is_fraud")), ("Legitimate", ~F.col("is_fraud"))):
-        s = sample_n(plays.where(cond).select(*key), n, key, seed).withColumn("cohort", F.lit(label))
-        samples = s if samples is None else samples.unionByName(s)
+    # The hash as a number from 0 to 1.
+    place = F.xxhash64(F.lit(seed), *key).cast("double") / F.lit(2.0**64) + F.lit(0.5)
+    near = valued.select(*key, place.alias("_place")).where(F.col("_place") <= F.greatest(fraud_share, legitimate_share))
+    candidates = flag_fraud(near, t).where(
+        F.col("_place") <= F.when(F.col("is_fraud"), fraud_share).otherwise(legitimate_share)
+    )
+    labelled = candidates.withColumn("cohort", cohort_label(F.col("is_fraud")))
+    samples = top_k_per_group(labelled, ["cohort"], [F.col("_place"), *[F.col(k) for k in key]], n)
     counts = (
         samples.groupBy("cohort", histogram_bin(F.col("listen_seconds"), lo, hi, bins).alias("bin"))
         .agg(rows().alias("sessions"))

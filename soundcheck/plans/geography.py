@@ -105,6 +105,37 @@ WHERE rank <= 1 ORDER BY 1, 2
 )
 
 
+@report
+def market_playlists(t: Catalog, k: int = 50) -> DataFrame:
+    """Each market's ``k`` most played tracks among the plays of genres that over-index there,
+    ties by track id.  ``title`` is null for unknown tracks."""
+    favoured = country_genre_over_index(t).where(F.col("over_index") > 1).select("country_name", "genre_name")
+    plays = (
+        market_plays(t).join(t.genres.select("genre_id", "genre_name"), "genre_id")
+        .groupBy("country_name", "genre_name", "track_id")
+        .agg(rows().alias("_n"))
+        .join(favoured, ["country_name", "genre_name"], "left_semi")
+        .groupBy("country_name", "track_id")
+        .agg(F.sum("_n").cast("long").alias("plays"))
+    )
+    ranked = top_k_per_group(plays, ["country_name"], [F.col("plays").desc(), F.col("track_id")], k)
+    return ranked.join(t.tracks.select("track_id", "title"), "track_id", "left").select(
+        "country_name", F.col("rank").cast("int").alias("rank"), "track_id", "title", "plays"
+    )
+
+
+MARKET_PLAYLISTS_SQL = (
+    "WITH o AS (" + COUNTRY_GENRE_OVER_INDEX_SQL + """),
+p AS (SELECT c.country_name, s.track_id, count(*) AS plays
+      FROM listening_sessions s JOIN countries c USING (country_code) JOIN genres g USING (genre_id)
+      JOIN o ON o.country_name = c.country_name AND o.genre_name = g.genre_name WHERE o.over_index > 1 GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY country_name ORDER BY plays DESC, track_id) AS rank FROM p)
+SELECT r.country_name, r.rank::INT AS rank, r.track_id, t.title, r.plays
+FROM r LEFT JOIN tracks t USING (track_id) WHERE r.rank <= 50
+"""
+)
+
+
 @report
 def conversion_opportunity(t: Catalog, uplift: float = 0.10) -> DataFrame:
     """Markets ranked by share of Free-tier plays, with distinct Free listeners and the

@@ -214,15 +214,15 @@ FROM listening_sessions s JOIN devices d USING (device_id) GROUP BY 1 ORDER BY 2
 @report
 def monthly_active_listeners(t: Catalog) -> DataFrame:
     """Distinct active and paying listeners per calendar month, with plays per listener."""
-    paid = F.when(F.col("subscription_tier").isin(list(PAID_TIERS)), F.col("user_id"))
-    agg = (
+    per_user = (
         t.sessions.where(F.col("listen_start_ts").isNotNull())
-        .groupBy(year_month("listen_start_ts").alias("year_month"))
-        .agg(
-            F.count_distinct("user_id").alias("active_users"),
-            F.count_distinct(paid).alias("paid_users"),
-            rows().alias("sessions"),
-        )
+        .groupBy(year_month("listen_start_ts").alias("year_month"), "user_id")
+        .agg(rows().alias("_n"), F.max(in_list_flag("subscription_tier", PAID_TIERS)).alias("_paid"))
+    )
+    agg = per_user.groupBy("year_month").agg(
+        F.count("user_id").alias("active_users"),
+        F.count_if(F.col("_paid") & F.col("user_id").isNotNull()).alias("paid_users"),
+        F.sum("_n").cast("long").alias("sessions"),
     )
     return agg.withColumn("sessions_per_user", div(F.col("sessions"), F.col("active_users"))).orderBy("year_month")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,29 +23,45 @@ FOREIGN_KEYS = (
 )
 
 
-def _key_check(t: Catalog, fact: str, col: str, dim: str, dim_key: str) -> DataFrame:
-    # Count rows per distinct key first: the check against the dimension then moves one
-    # row per distinct key, not every fact row.
-    per_key = t.table(fact).groupBy(F.col(col).alias("_k")).agg(rows().alias("_n"))
-    known = t.table(dim).select(F.col(dim_key).alias("_k")).distinct().withColumn("_known", F.lit(True))
-    checked = per_key.join(known, "_k", "left")
-    orphan = F.col("_k").isNotNull() & F.col("_known").isNull()
-    return checked.agg(
-        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_rows"),
-        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
-        F.count_if(orphan).alias("distinct_orphans"),
-    ).select(F.lit(fact).alias("table_name"), F.lit(col).alias("key_column"), "*")
+def _keys_in_use(t: Catalog, fact: str) -> DataFrame:
+    """Every key column of every ``fact`` row as ``(table_name, key_column, key)``, read in one pass."""
+    cols = [col for table, col, _, _ in FOREIGN_KEYS if table == fact]
+    keys = t.table(fact).select(*[F.col(c).cast("string").alias(c) for c in cols])
+    return keys.unpivot([], cols, "key_column", "key").select(F.lit(fact).alias("table_name"), "key_column", "key")
+
+
+def _known_keys(t: Catalog, fact: str, col: str, dim: str, dim_key: str) -> DataFrame:
+    """The keys of one dimension, and a null so that an empty dimension or fact table has a row too."""
+    keys = t.table(dim).select(F.col(dim_key).cast("string").alias("key"))
+    keys = keys.unionByName(t.spark.range(1).select(F.lit(None).cast("string").alias("key")))
+    return keys.select(F.lit(fact).alias("table_name"), F.lit(col).alias("key_column"), "key")
 
 
 @report
 def orphan_key_report(t: Catalog) -> DataFrame:
     """Per checked fact key column: rows with a null key, rows whose key matches no
-    dimension row (exact match), and how many distinct such keys there are."""
-    out = None
-    for spec in FOREIGN_KEYS:
-        part = _key_check(t, *spec)
-        out = part if out is None else out.unionByName(part)
-    return out.orderBy("table_name", "key_column")
+    dimension row (exact match), and how many distinct such keys there are.
+
+    Keys in use and keys of the dimensions are counted together per distinct key, so facts
+    are combined before the only shuffle that grows with them.
+    """
+    used = [_keys_in_use(t, fact).withColumn("_uses", F.lit(1)) for fact in dict.fromkeys(k[0] for k in FOREIGN_KEYS)]
+    known = [_known_keys(t, *spec).withColumn("_uses", F.lit(0)) for spec in FOREIGN_KEYS]
+    per_key = (
+        functools.reduce(DataFrame.unionByName, used + known)
+        .groupBy("table_name", "key_column", "key")
+        .agg(F.sum("_uses").alias("_n"), F.min("_uses").alias("_fewest"))
+    )
+    orphan = F.col("key").isNotNull() & (F.col("_fewest") == 1)
+    return (
+        per_key.groupBy("table_name", "key_column")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+            F.count_if(orphan).alias("distinct_orphans"),
+        )
+        .orderBy("table_name", "key_column")
+    )
 
 
 ORPHAN_KEY_REPORT_SQL = " UNION ALL ".join(
@@ -59,15 +77,15 @@ FROM {fact} f"""
 @report
 def duplicate_session_report(t: Catalog) -> DataFrame:
     """Play ids occurring in more than one row: copies, and distinct versions over all 14
-    columns (two nulls count as equal).  Identical copies are combined map-side first."""
-    cols = [f.name for f in PLAYS.fields]
-    versions = t.sessions.groupBy(*cols).agg(rows().alias("_n"))
-    return (
-        versions.groupBy("session_id")
-        .agg(F.sum("_n").cast("long").alias("copies"), rows().alias("versions"))
-        .where(F.col("copies") > 1)
-        .orderBy("session_id")
+    columns (two nulls count as equal).  Repeated ids are found from the id column alone;
+    only their rows are compared in full."""
+    repeated = t.sessions.groupBy("session_id").agg(rows().alias("_copies")).where(F.col("_copies") > 1)
+    versions = (
+        t.sessions.join(repeated.select("session_id"), "session_id", "left_semi")
+        .groupBy(*[f.name for f in PLAYS.fields])
+        .agg(rows().alias("_n"))
     )
+    return versions.groupBy("session_id").agg(F.sum("_n").cast("long").alias("copies"), rows().alias("versions"))
 
 
 DUPLICATE_SESSION_REPORT_SQL = """

@@ -9,7 +9,7 @@ fields become null, and a token such as ``NA`` stays text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +56,10 @@ class Catalog:
 
     ``Catalog.load(spark, root)`` resolves nothing until a table is first used; each table
     is read once per catalog.  CSV fields may hold quotes, doubled inside quoted fields; for
-    line breaks inside fields set ``multi_line``, which keeps files from being split.
+    line breaks inside fields name the tables in ``multi_line``, whose files are then not split.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", multi_line: bool = False):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", multi_line: Collection[str] = ()):
         if fmt not in FORMATS:
             raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
         self.spark = spark
@@ -69,7 +69,7 @@ class Catalog:
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str, fmt: str = "parquet", multi_line: bool = False) -> Catalog:
+    def load(cls, spark: SparkSession, root: str, fmt: str = "parquet", multi_line: Collection[str] = ()) -> Catalog:
         return cls(spark, root, fmt, multi_line)
 
     @classmethod
@@ -81,14 +81,14 @@ class Catalog:
         return cat
 
     # -- reading -------------------------------------------------------------------
-    def _read(self, path: str) -> DataFrame:
+    def _read(self, name: str, path: str) -> DataFrame:
         if self.fmt == "parquet":
             return self.spark.read.parquet(path)
         return (
             self.spark.read.option("header", True)
             .option("inferSchema", False)
             .option("escape", '"')
-            .option("multiLine", self.multi_line)
+            .option("multiLine", name in self.multi_line)
             .option("nullValue", "")
             .option("emptyValue", "")
             .csv(path)
@@ -98,7 +98,7 @@ class Catalog:
         for stem in (name, EXPORT_FILE_STEMS[name]):
             path = f"{self.root}/{stem}.{self.fmt}"
             try:
-                return self._read(path)
+                return self._read(name, path)
             except AnalysisException as exc:
                 if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
                     raise

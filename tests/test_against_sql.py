@@ -5,6 +5,7 @@ import importlib
 
 import pytest
 
+from soundcheck.jobs import plays
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
@@ -16,17 +17,22 @@ REPORTS = {
                   "tier_measures_long", "weekday_sessions", "weekend_uplift", "device_profile",
                   "monthly_active_listeners"],
     "segments": ["age_group_profile", "genre_affinity_by_age", "tier_distribution", "conversion_by_quartile", "conversion_lift"],
-    "geography": ["country_stats", "tier_mix_by_country", "country_genre_over_index", "top_affinities",
+    "geography": ["country_stats", "tier_mix_by_country", "country_genre_over_index", "top_affinities", "market_playlists",
                   "conversion_opportunity"],
     "content": ["genre_revenue", "genre_concentration", "algorithmic_comparison", "top_artists", "user_top_genre"],
     "fraud": ["fraud_kpis", "fraud_monthly", "fraud_by_tier", "fraud_behaviour_profile", "royalty_eligibility",
               "listen_duration_histogram"],
     "churn": ["churn_by_tier", "churn_by_month", "pre_churn_engagement", "pre_churn_change",
               "subscription_event_summary", "signup_cohort_churn", "user_tier_history"],
-    "alerts": ["session_drop_alerts", "weekly_churn_warnings", "skip_spike_alerts", "free_stagnation_alerts"],
+    "alerts": ["session_drop_alerts", "weekly_churn_warnings", "skip_spike_alerts", "free_stagnation_alerts",
+               "churn_intervention_list"],
     "quality": ["orphan_key_report", "duplicate_session_report"],
     "profiles": ["user_lifetime_summary"],
     "enriched": ["enriched_sessions"],
+    "retention": ["listener_retention_cohorts"],
+    "royalties": ["artist_royalty_statement"],
+    "concurrency": ["concurrent_play_violations"],
+    "value_labels": ["report_value_labels"],
 }
 CASES = [(m, n) for m, names in REPORTS.items() for n in names]
 
@@ -38,3 +44,10 @@ def test_report_matches_sql(spark, scale, module, name):
     mod = importlib.import_module(f"soundcheck.plans.{module}")
     rows = getattr(mod, name)(spark, root).collect()
     assert_same(rows, duck(root, getattr(mod, f"{name.upper()}_SQL")))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["repaired_plays", "play_summary"])
+def test_play_tables_match_sql(spark, scale, name):
+    root = data_dir(scale)
+    assert_same(getattr(plays, name)(spark, root).collect(), duck(root, getattr(plays, f"{name.upper()}_SQL")))

@@ -17,7 +17,7 @@ from soundcheck.sources.catalog import Catalog
 
 def test_csv_fields_may_hold_quotes_commas_and_line_breaks(spark, tmp_path):
     (tmp_path / "genres.csv").write_text('genre_id,genre_name\n1,"Rock ""n"" Roll, live"\n2,"two\nlines"\n')
-    names = Catalog.load(spark, str(tmp_path), "csv", multi_line=True).table("genres").orderBy("genre_id").collect()
+    names = Catalog.load(spark, str(tmp_path), "csv", multi_line=["genres"]).table("genres").orderBy("genre_id").collect()
     assert [r.genre_name for r in names] == ['Rock "n" Roll, live', "two\nlines"]
 
 
@@ -37,7 +37,7 @@ def test_labels_round_ties_to_even_on_the_exact_value(spark):
     want = [f"{Decimal(v * 100.0).quantize(Decimal('0.1'), ROUND_HALF_EVEN)}%" for v in values]
     assert [r[0] for r in df.select(format_measure("v", "percent", 1)).collect()] == want
     signs = spark.createDataFrame([(0.12,), (-0.05,), (0.0,), (0.001,)], "v double")
-    assert [r[0] for r in signs.select(format_measure("v", "signed_percent")).collect()] == ["+12%", "-5%", "0%", "0%"]
+    assert [r[0] for r in signs.select(format_measure("v", "signed_percent")).collect()] == ["+12%", "-5%", "+0%", "+0%"]
 
 
 def test_dense_crosstab_reads_its_input_once(spark, small_dir):
