@@ -1,24 +1,28 @@
 """Page refreshes: each writes the tables of one dashboard page and returns its headline table.
 
 All reports of a page are planned from one catalog; each table is written with
-overwrite under ``<output>/<page>/<table>``.
+overwrite under ``<output>/<page>/<table>``.  Pages whose reports add up the same plays total
+them once, by all columns needed, and take the reports from these totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from soundcheck.jobs.output import output_root, write_table
 from soundcheck.plans import churn, content, fraud, geography, listening, overview, revenue, segments
+from soundcheck.plans.base import total_plays
 from soundcheck.sources.catalog import Catalog
 
 
 def _refresh(spark: SparkSession, root: str, out: str | None, page: str,
-             tables: dict[str, Callable[[Catalog], DataFrame]], headline: str) -> DataFrame:
+             tables: dict[str, Callable[[Catalog], DataFrame]], headline: str, totals_by: Sequence[str] = ()) -> DataFrame:
     t = Catalog.load(spark, root)
     dest = f"{output_root(spark, root, out)}/{page}"
+    if totals_by:
+        t = t.with_play_totals(write_table(total_plays(t, totals_by), dest, "play_totals"))
     written = {name: write_table(build(t), dest, name) for name, build in tables.items()}
     return written[headline]
 
@@ -52,7 +56,7 @@ def listening_behaviour_refresh(spark: SparkSession, root: str, out: str | None
         "tier_engagement": listening.tier_engagement,
         "weekday_sessions": listening.weekday_sessions,
         "device_profile": listening.device_profile,
-    }, "listening_kpis")
+    }, "listening_kpis", totals_by=["listen_start_ts", "subscription_tier", "session_weekday"])
 
 
 def user_segments_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -63,7 +67,7 @@ def user_segments_refresh(spark: SparkSession, root: str, out: str | None = None
         "age_group_profile": segments.age_group_profile,
         "tier_stats": listening.tier_stats,
         "conversion_by_quartile": segments.conversion_by_quartile,
-    }, "tier_distribution")
+    }, "tier_distribution", totals_by=["user_id", "subscription_tier"])
 
 
 def geographic_analysis_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -73,7 +77,7 @@ def geographic_analysis_refresh(spark: SparkSession, root: str, out: str | None
         "country_stats": geography.country_stats,
         "tier_mix_by_country": geography.tier_mix_by_country,
         "country_genre_over_index": geography.country_genre_over_index,
-    }, "country_stats")
+    }, "country_stats", totals_by=["country_code", "genre_id", "subscription_tier"])
 
 
 def content_catalogue_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -93,7 +97,7 @@ def fraud_risk_refresh(spark: SparkSession, root: str, out: str | None = None) -
         "fraud_monthly": fraud.fraud_monthly,
         "listen_duration_histogram": fraud.listen_duration_histogram,
         "fraud_by_tier": fraud.fraud_by_tier,
-    }, "fraud_kpis")
+    }, "fraud_kpis", totals_by=["user_id", "listen_start_ts", "subscription_tier"])
 
 
 def churn_prediction_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def dense_crosstab(df: DataFrame, row: str, column: str, value: str = "sessions") -> DataFrame:
+def dense_crosstab(df: DataFrame, row: str, column: str, value: str = "sessions", weight: str | None = None) -> DataFrame:
     """Row counts for every (row, column) pair of observed values, absent pairs as 0.
 
-    Rows with a null ``row`` or ``column`` are left out.  ``df`` is read and counted once.
+    Rows with a null ``row`` or ``column`` are left out.  A row counts as many times as its ``weight``
+    column says, if one is named.  ``df`` is read and counted once.
     """
     counts = (
         df.where(F.col(row).isNotNull() & F.col(column).isNotNull())
         .groupBy(row, column)
-        .agg(F.count(F.lit(1)).alias(value))
+        .agg(F.sum(F.col(weight) if weight else F.lit(1)).alias(value))
     )
     return dense_grid(counts, row, column, value)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +93,43 @@ def partial_measures() -> list[Column]:
     ]
 
 
+def measured_plays(t: Catalog) -> DataFrame:
+    """Plays with the columns of :func:`partial_measures`, each play counting as one row.
+
+    A catalog that holds play totals gives these instead: fewer rows, which stand for many plays
+    each and have only the columns that they were totalled by.  Reports that add measures up with
+    :func:`final_measures` or :func:`summed_measures` can be computed from either.
+    """
+    if t.play_totals is not None:
+        return t.play_totals
+    listened, skipped, found = F.col("listen_seconds"), F.col("skipped"), F.col("new_artist_discovered")
+    return t.sessions.select(
+        "*",
+        F.lit(1).alias("_n"),
+        F.col("estimated_revenue_usd").alias("_rev"),
+        listened.alias("_ls"),
+        listened.isNotNull().cast("int").alias("_ln"),
+        skipped.cast("int").alias("_ss"),
+        skipped.isNotNull().cast("int").alias("_sn"),
+        found.cast("int").alias("_ds"),
+        found.isNotNull().cast("int").alias("_dn"),
+        listened.alias("_shortest"),
+        listened.alias("_longest"),
+    )
+
+
+def summed_measures() -> list[Column]:
+    """Partial measures of several rows of :func:`measured_plays`."""
+    sums = [F.sum(c).alias(c) for c in ("_n", "_rev", "_ls", "_ln", "_ss", "_sn", "_ds", "_dn")]
+    return [*sums, F.min("_shortest").alias("_shortest"), F.max("_longest").alias("_longest")]
+
+
+def total_plays(t: Catalog, keys: Sequence[str]) -> DataFrame:
+    """Totals of all plays by the named play columns; start times are cut to their month."""
+    month = F.trunc("listen_start_ts", "month").cast("timestamp_ntz").alias("listen_start_ts")
+    return measured_plays(t).groupBy(*[month if k == "listen_start_ts" else k for k in keys]).agg(*summed_measures())
+
+
 FINAL_MEASURES: dict[str, Callable[[], Column]] = {
     "sessions": lambda: F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("sessions"),
     "revenue": lambda: money("_rev").alias("revenue"),

@@ -21,10 +21,11 @@ from soundcheck.plans.base import (
     div,
     final_measures,
     fraud_user_ids,
+    measured_plays,
     money,
-    partial_measures,
     report,
     rows,
+    summed_measures,
 )
 from soundcheck.sources.catalog import Catalog
 
@@ -39,7 +40,7 @@ def flag_fraud(df: DataFrame, t: Catalog, flag: str = "is_fraud") -> DataFrame:
 @report
 def fraud_kpis(t: Catalog) -> DataFrame:
     """Size, play share, revenue share and listen length of the fraud cohort against legitimate listeners."""
-    per_user = flag_fraud(t.sessions.groupBy("user_id").agg(*partial_measures()), t)
+    per_user = flag_fraud(measured_plays(t).groupBy("user_id").agg(*summed_measures()), t)
     f = F.col("is_fraud")
     users = t.users.agg(rows().alias("n"), F.count_if(F.col("is_fraud_cluster")).alias("fraud"))
     n_users, fraud_users = users.select("n").scalar(), users.select("fraud").scalar()
@@ -85,9 +86,9 @@ FROM u, a
 def fraud_monthly(t: Catalog) -> DataFrame:
     """Monthly plays of the fraud cohort and of legitimate listeners; no zero rows added."""
     per_user = (
-        t.sessions.where(F.col("listen_start_ts").isNotNull())
+        measured_plays(t).where(F.col("listen_start_ts").isNotNull())
         .groupBy("user_id", year_month("listen_start_ts").alias("year_month"))
-        .agg(rows().alias("_n"))
+        .agg(F.sum("_n").alias("_n"))
     )
     return (
         flag_fraud(per_user, t)
@@ -109,9 +110,9 @@ WHERE s.listen_start_ts IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 def fraud_by_tier(t: Catalog) -> DataFrame:
     """Plays per play-time tier for each cohort, all Fraud rows first, each by tier."""
     per_user = (
-        t.sessions.where(F.col("subscription_tier").isNotNull())
+        measured_plays(t).where(F.col("subscription_tier").isNotNull())
         .groupBy("user_id", F.col("subscription_tier").alias("tier"))
-        .agg(rows().alias("_n"))
+        .agg(F.sum("_n").alias("_n"))
     )
     return (
         flag_fraud(per_user, t)
@@ -135,7 +136,7 @@ def fraud_behaviour_profile(t: Catalog) -> DataFrame:
 
     Users count users rows: flagged ones are Fraud, all others (false or null) Legitimate.
     """
-    per_user = flag_fraud(t.sessions.groupBy("user_id").agg(*partial_measures()), t)
+    per_user = flag_fraud(measured_plays(t).groupBy("user_id").agg(*summed_measures()), t)
     plays = per_user.groupBy(cohort_label(F.col("is_fraud")).alias("cohort")).agg(
         *final_measures("sessions", "avg_listen", "skip_rate", "revenue")
     )
@@ -208,9 +209,8 @@ FROM listening_sessions s LEFT JOIN {_FLAGGED} f ON f.user_id = s.user_id GROUP
 
 
 def _listen_range(t: Catalog):
-    valued = t.sessions.where(F.col("listen_seconds").isNotNull())
-    lo = valued.agg(F.min("listen_seconds")).scalar()
-    hi = valued.agg(F.max("listen_seconds")).scalar()
+    lo = measured_plays(t).agg(F.min("_shortest")).scalar()
+    hi = measured_plays(t).agg(F.max("_longest")).scalar()
     return lo, hi
 
 

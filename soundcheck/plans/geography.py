@@ -10,21 +10,25 @@ from soundcheck.functions.columns import round_even
 from soundcheck.operators.reshape import dense_crosstab
 from soundcheck.operators.topk import top_k_per_group
 from soundcheck.operators.windows import over_index, share_within
-from soundcheck.plans.base import div, measures, report, rows
+from soundcheck.plans.base import div, final_measures, measured_plays, report, rows
 from soundcheck.sources.catalog import Catalog
 
 
 def market_plays(t: Catalog) -> DataFrame:
     """Plays matched to a market by exact country code (orphans and nulls dropped)."""
-    return t.sessions.join(t.countries.select("country_code", "country_name"), "country_code", "inner")
+    return in_markets(t.sessions, t)
+
+
+def in_markets(plays: DataFrame, t: Catalog) -> DataFrame:
+    return plays.join(t.countries.select("country_code", "country_name"), "country_code", "inner")
 
 
 @report
 def country_stats(t: Catalog) -> DataFrame:
     """Plays, revenue and skip rate per market, busiest first."""
     return (
-        market_plays(t).groupBy("country_name")
-        .agg(*measures("sessions", "revenue", "skip_rate"))
+        in_markets(measured_plays(t), t).groupBy("country_name")
+        .agg(*final_measures("sessions", "revenue", "skip_rate"))
         .orderBy(F.col("sessions").desc(), "country_name")
     )
 
@@ -39,8 +43,8 @@ FROM listening_sessions s JOIN countries c USING (country_code) GROUP BY 1 ORDER
 @report
 def tier_mix_by_country(t: Catalog) -> DataFrame:
     """Share of each market's plays by play-time tier, with zero cells for absent pairs."""
-    plays = market_plays(t).select("country_name", F.col("subscription_tier").alias("tier"))
-    grid = dense_crosstab(plays, "country_name", "tier")
+    plays = in_markets(measured_plays(t), t).select("country_name", F.col("subscription_tier").alias("tier"), "_n")
+    grid = dense_crosstab(plays, "country_name", "tier", weight="_n")
     return share_within(grid, "country_name", "sessions").orderBy("country_name", "tier")
 
 
@@ -62,8 +66,8 @@ def country_genre_over_index(t: Catalog) -> DataFrame:
     Lift ``(cell / market total) / (genre total / grand total)`` to 2 places, over plays
     matched to both a market and a genre; empty cells are 0.0.
     """
-    plays = market_plays(t).join(t.genres.select("genre_id", "genre_name"), "genre_id", "inner")
-    grid = dense_crosstab(plays.select("country_name", "genre_name"), "country_name", "genre_name")
+    plays = in_markets(measured_plays(t), t).join(t.genres.select("genre_id", "genre_name"), "genre_id", "inner")
+    grid = dense_crosstab(plays.select("country_name", "genre_name", "_n"), "country_name", "genre_name", weight="_n")
     lifted = over_index(grid, "country_name", "genre_name", "sessions")
     return lifted.select(
         "country_name", "genre_name", "sessions",

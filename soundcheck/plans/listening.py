@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from soundcheck.functions.columns import MONTH_ABBRS, WEEKDAYS, in_list_flag, round_even, year_month
 from soundcheck.operators.reshape import reindex_domain, unpivot_measures
 from soundcheck.operators.windows import pct_vs_mean
-from soundcheck.plans.base import div, measures, report, rows
+from soundcheck.plans.base import div, final_measures, measured_plays, measures, report, rows
 from soundcheck.sources.catalog import Catalog
 
 PAID_TIERS = ("Premium", "Family", "Student")
@@ -20,7 +20,7 @@ PAID_TIERS = ("Premium", "Family", "Student")
 @report
 def listening_kpis(t: Catalog) -> DataFrame:
     """Whole-table engagement: plays, mean listen length, skip rate and discovery rate."""
-    return t.sessions.agg(*measures("sessions", "avg_listen", "skip_rate", "discovery"))
+    return measured_plays(t).agg(*final_measures("sessions", "avg_listen", "skip_rate", "discovery"))
 
 
 LISTENING_KPIS_SQL = """
@@ -34,9 +34,9 @@ FROM listening_sessions
 def monthly_sessions(t: Catalog) -> DataFrame:
     """Plays and play revenue per calendar month; months without plays are absent."""
     return (
-        t.sessions.where(F.col("listen_start_ts").isNotNull())
+        measured_plays(t).where(F.col("listen_start_ts").isNotNull())
         .groupBy(year_month("listen_start_ts").alias("year_month"))
-        .agg(*measures("sessions", "revenue"))
+        .agg(*final_measures("sessions", "revenue"))
         .orderBy("year_month")
     )
 
@@ -52,9 +52,9 @@ FROM listening_sessions WHERE listen_start_ts IS NOT NULL GROUP BY 1 ORDER BY 1
 def seasonality(t: Catalog) -> DataFrame:
     """Plays per month of the year pooled over all years, against the mean of the observed months."""
     counts = (
-        t.sessions.where(F.col("listen_start_ts").isNotNull())
+        measured_plays(t).where(F.col("listen_start_ts").isNotNull())
         .groupBy(F.month("listen_start_ts").cast("int").alias("sort_order"))
-        .agg(rows().alias("sessions"))
+        .agg(*final_measures("sessions"))
     )
     abbrs = F.array(*[F.lit(m) for m in MONTH_ABBRS])
     return (
@@ -74,7 +74,7 @@ FROM m ORDER BY 1
 
 
 def _by_tier(t: Catalog) -> DataFrame:
-    return t.sessions.where(F.col("subscription_tier").isNotNull()).groupBy(
+    return measured_plays(t).where(F.col("subscription_tier").isNotNull()).groupBy(
         F.col("subscription_tier").alias("tier")
     )
 
@@ -82,7 +82,7 @@ def _by_tier(t: Catalog) -> DataFrame:
 @report
 def tier_engagement(t: Catalog) -> DataFrame:
     """Skip rate, mean listen length and plays per play-time tier."""
-    return _by_tier(t).agg(*measures("skip_rate", "avg_listen", "sessions")).orderBy("tier")
+    return _by_tier(t).agg(*final_measures("skip_rate", "avg_listen", "sessions")).orderBy("tier")
 
 
 TIER_ENGAGEMENT_SQL = """
@@ -95,7 +95,7 @@ FROM listening_sessions WHERE subscription_tier IS NOT NULL GROUP BY 1 ORDER BY
 @report
 def tier_stats(t: Catalog) -> DataFrame:
     """Plays, mean listen, skip rate and revenue per play-time tier, measures to 2 places."""
-    agg = _by_tier(t).agg(*measures("sessions", "avg_listen", "skip_rate", "revenue"))
+    agg = _by_tier(t).agg(*final_measures("sessions", "avg_listen", "skip_rate", "revenue"))
     return agg.select(
         "tier", "sessions", *[round_even(c, 2).alias(c) for c in ("avg_listen", "skip_rate", "revenue")]
     ).orderBy("tier")
@@ -114,7 +114,7 @@ FROM listening_sessions WHERE subscription_tier IS NOT NULL GROUP BY 1 ORDER BY
 def tier_measures_long(t: Catalog) -> DataFrame:
     """Per-tier play measures reshaped to ``(tier, metric, value)`` rows, as chart series."""
     names = ("sessions", "revenue", "skip_rate", "avg_listen", "discovery")
-    wide = _by_tier(t).agg(*measures(*names))
+    wide = _by_tier(t).agg(*final_measures(*names))
     return unpivot_measures(wide, ["tier"], names).orderBy("tier", "metric")
 
 
@@ -132,9 +132,9 @@ ORDER BY 1, 2
 
 def _weekday_counts(t: Catalog) -> DataFrame:
     return (
-        t.sessions.where(F.col("session_weekday").isin(list(WEEKDAYS)))
+        measured_plays(t).where(F.col("session_weekday").isin(list(WEEKDAYS)))
         .groupBy(F.col("session_weekday").alias("weekday"))
-        .agg(rows().alias("sessions"))
+        .agg(*final_measures("sessions"))
     )
 
 

@@ -10,7 +10,7 @@ from soundcheck.operators.buckets import quantile_bucket
 from soundcheck.operators.joins import mark_join
 from soundcheck.operators.reshape import dense_grid
 from soundcheck.operators.windows import over_index, share_of_total
-from soundcheck.plans.base import div, final_measures, partial_measures, report, rows
+from soundcheck.plans.base import div, final_measures, measured_plays, report, rows, summed_measures
 from soundcheck.sources.catalog import Catalog
 
 # Right-closed age bins (0,25], (25,35], (35,45], (45,55], (55,100] and their labels.
@@ -31,7 +31,7 @@ def age_group_profile(t: Catalog) -> DataFrame:
     Plays are first reduced to one partial row per user, so the join to the growing
     users table moves one row per listener rather than every play.
     """
-    per_user = t.sessions.groupBy("user_id").agg(*partial_measures())
+    per_user = measured_plays(t).groupBy("user_id").agg(*summed_measures())
     ages = t.users.select("user_id", age_group("age").alias("age_group")).where(F.col("age_group").isNotNull())
     return (
         per_user.join(ages, "user_id", "inner")
@@ -128,7 +128,7 @@ def conversion_by_quartile(t: Catalog, strict: bool = False) -> DataFrame:
     right-closed with the minimum in the first, and empty buckets are absent.
     """
     free_counts = (
-        t.sessions.where(F.col("subscription_tier") == "Free").groupBy("user_id").agg(rows().alias("free_sessions"))
+        measured_plays(t).where(F.col("subscription_tier") == "Free").groupBy("user_id").agg(F.sum("_n").alias("free_sessions"))
     )
     marked = mark_join(free_counts, free_upgraders(t), "user_id", "upgraded")
     bucketed = quantile_bucket(marked, "free_sessions", QUARTILE_LABELS, strict=strict, label="quartile")

@@ -9,6 +9,7 @@ fields become null, and a token such as ``NA`` stays text.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Collection, Iterable
 
 from pyspark.errors import AnalysisException
@@ -67,6 +68,7 @@ class Catalog:
         self.fmt = fmt
         self.multi_line = multi_line
         self._frames: dict[str, DataFrame] = {}
+        self.play_totals: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, fmt: str = "parquet", multi_line: Collection[str] = ()) -> Catalog:
@@ -80,6 +82,12 @@ class Catalog:
             cat._frames[name] = bind_by_name(df, SCHEMAS[name])
         return cat
 
+    def with_play_totals(self, totals: DataFrame) -> Catalog:
+        """The same tables, and totals of the plays for reports that can do without single plays."""
+        other = copy.copy(self)
+        other.play_totals = totals
+        return other
+
     # -- reading -------------------------------------------------------------------
     def _read(self, name: str, path: str) -> DataFrame:
         if self.fmt == "parquet":
