@@ -43,7 +43,7 @@ def revenue_mrr_refresh(spark: SparkSession, root: str, out: str | None = None)
         "monthly_mrr_by_event": revenue.monthly_mrr_by_event,
         "tier_revenue_arpu": revenue.tier_revenue_arpu,
         "revenue_by_country": revenue.revenue_by_country,
-    }, "mrr_kpis")
+    }, "mrr_kpis", totals_by=["subscription_tier", "country_code"])
 
 
 def listening_behaviour_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def content_catalogue_refresh(spark: SparkSession, root: str, out: str | None =
         "genre_revenue": content.genre_revenue,
         "algorithmic_comparison": content.algorithmic_comparison,
         "top_artists": content.top_artists,
-    }, "genre_revenue")
+    }, "genre_revenue", totals_by=["genre_id", "track_id", "artist_id"])
 
 
 def fraud_risk_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from soundcheck.functions.columns import map_values
 from soundcheck.operators.topk import top_k
-from soundcheck.plans.base import div, final_measures, measures, partial_measures, report, rows
+from soundcheck.plans.base import div, final_measures, measured_plays, report, rows, summed_measures
 from soundcheck.sources.catalog import Catalog
 
 
 def genre_plays(t: Catalog) -> DataFrame:
     """Plays matched to a genre on the play's own genre id (orphans and nulls dropped)."""
-    return t.sessions.join(t.genres.select("genre_id", "genre_name"), "genre_id", "inner")
+    return measured_plays(t).join(t.genres.select("genre_id", "genre_name"), "genre_id", "inner")
 
 
 @report
@@ -22,7 +22,7 @@ def genre_revenue(t: Catalog) -> DataFrame:
     """Plays, revenue and skip rate per genre, highest revenue first."""
     return (
         genre_plays(t).groupBy("genre_name")
-        .agg(*measures("sessions", "revenue", "skip_rate"))
+        .agg(*final_measures("sessions", "revenue", "skip_rate"))
         .orderBy(F.col("revenue").desc(), "genre_name")
     )
 
@@ -69,7 +69,7 @@ def algorithmic_comparison(t: Catalog) -> DataFrame:
     Plays are reduced to partial measures per track before the join to the growing
     tracks table, so a heavily played track is combined map-side, not shuffled row by row.
     """
-    per_track = t.sessions.groupBy("track_id").agg(*partial_measures())
+    per_track = measured_plays(t).groupBy("track_id").agg(*summed_measures())
     flags = t.tracks.select("track_id", "is_algorithmic_recommendation").where(
         F.col("is_algorithmic_recommendation").isNotNull()
     )
@@ -102,9 +102,9 @@ def top_artists(t: Catalog, k: int = 15) -> DataFrame:
     Ties are broken by name, then country, which fixes which rows make the cut.
     """
     agg = (
-        t.sessions.join(t.artists.select("artist_id", "artist_name", "home_country"), "artist_id", "inner")
+        measured_plays(t).join(t.artists.select("artist_id", "artist_name", "home_country"), "artist_id", "inner")
         .groupBy("artist_name", "home_country")
-        .agg(*measures("sessions", "revenue", "skip_rate"))
+        .agg(*final_measures("sessions", "revenue", "skip_rate"))
     )
     return top_k(agg, [F.col("revenue").desc(), F.col("artist_name"), F.col("home_country")], k)
 
@@ -121,7 +121,7 @@ def user_top_genre(t: Catalog) -> DataFrame:
     """Each listener's favourite genre by plays (ties by name), its share of their matched
     plays and how many genres they play.  One aggregation per (user, genre), then one per
     user picking the top cell with a struct minimum, so no per-user window is needed."""
-    cells = genre_plays(t).groupBy("user_id", "genre_name").agg(rows().alias("n"))
+    cells = genre_plays(t).groupBy("user_id", "genre_name").agg(F.sum("_n").alias("n"))
     best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("genre_name").alias("g")))
     per_user = cells.groupBy("user_id").agg(
         best.alias("_best"), F.sum("n").alias("_total"), rows().alias("genres_played")

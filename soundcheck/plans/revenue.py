@@ -10,7 +10,7 @@ from soundcheck.functions.columns import round_even, year_month
 from soundcheck.operators.reshape import pivot_sum
 from soundcheck.operators.topk import last_n
 from soundcheck.operators.windows import share_of_total
-from soundcheck.plans.base import div, money, report, rows
+from soundcheck.plans.base import div, final_measures, measured_plays, money, report, rows
 from soundcheck.plans.overview import _event_figures
 from soundcheck.sources.catalog import Catalog
 
@@ -63,9 +63,9 @@ def tier_revenue_arpu(t: Catalog) -> DataFrame:
     """Play revenue per play-time tier over users per profile tier (ARPU to 2 places) and
     revenue shares; a tier must appear on both sides."""
     rev = (
-        t.sessions.where(F.col("subscription_tier").isNotNull())
+        measured_plays(t).where(F.col("subscription_tier").isNotNull())
         .groupBy(F.col("subscription_tier").alias("tier"))
-        .agg(money("estimated_revenue_usd").alias("revenue"))
+        .agg(*final_measures("revenue"))
     )
     users = (
         t.users.where(F.col("subscription_tier").isNotNull())
@@ -95,9 +95,9 @@ FROM r JOIN u USING (tier) ORDER BY 1
 def revenue_by_country(t: Catalog) -> DataFrame:
     """Play revenue per market (exact country-code match), smallest first."""
     return (
-        t.sessions.join(t.countries.select("country_code", "country_name"), "country_code", "inner")
+        measured_plays(t).join(t.countries.select("country_code", "country_name"), "country_code", "inner")
         .groupBy("country_name")
-        .agg(money("estimated_revenue_usd").alias("revenue"))
+        .agg(*final_measures("revenue"))
         .orderBy("revenue", "country_name")
     )
 

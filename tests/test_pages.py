@@ -27,7 +27,8 @@ def test_page_tables_equal_their_reports(spark, small_dir, tmp_path, page):
         assert_same(spark.read.parquet(f"{folder}/{name}").collect(), report(spark, small_dir).collect())
 
 
-@pytest.mark.parametrize("page,passes", [("listening_behaviour", 2), ("geographic_analysis", 1), ("fraud_risk", 2), ("user_segments", 1)])
+@pytest.mark.parametrize("page,passes", [("listening_behaviour", 2), ("geographic_analysis", 1), ("fraud_risk", 2), ("user_segments", 1),
+                                         ("revenue_mrr", 1), ("content_catalogue", 1)])
 def test_pages_read_the_plays_at_most_twice(spark, small_dir, tmp_path, monkeypatch, page, passes):
     written = []
     write = pages.write_table
