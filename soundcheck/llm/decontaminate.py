@@ -11,7 +11,7 @@ Retrieved items are then verified in the passage: which of the item's words lie
 five words that the passage has too, in the question and in the answer (its last sentence).
 
 Items of fewer than five words cannot be told from chance and never match; null and empty
-texts match nothing.  Words are letters and digits, A-Z in lower case.
+texts match nothing.  Words are letters and digits, in upper and lower case alike.
 """
 
 from __future__ import annotations
@@ -55,10 +55,16 @@ class Index:
     longest: int
 
 
+def _words(texts: pa.Array) -> Words:
+    """Bare words; upper and lower case are alike in every script, and so are ß and SS."""
+    folded = [text.decode(errors="surrogateescape").casefold().encode(errors="surrogateescape") for text in texts.cast(pa.binary()).to_pylist()]
+    return Words(pa.array(folded, pa.binary()), PUNCTUATION)
+
+
 def build_index(items: list[tuple[int, str]]) -> Index | None:
     """The index of (item_id, text) pairs; None when no item has enough words."""
     texts = [text or "" for _, text in items]
-    words = Words(pa.array(texts, pa.string()), PUNCTUATION, lower=True)
+    words = _words(pa.array(texts, pa.string()))
     answers = Words(pa.array([re.split(r"(?<=[.?!:])\s+|\n", t.strip())[-1] for t in texts], pa.string()), PUNCTUATION)
     count, answer = np.diff(words.first), np.diff(answers.first)
     kept = np.flatnonzero(count >= RUN)
@@ -117,7 +123,7 @@ def _finder(index: Index, threshold: float, overlap: float) -> Callable[[Iterato
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         half = max(index.longest, 32)  # passages are two halves long and start at each half, so one holds any item whole
         for part in text_slices(batches, "text", SLICE_BYTES):
-            words = Words(part["text"], PUNCTUATION, lower=True)
+            words = _words(part["text"])
             if not len(words.hashes):
                 continue
             halves = -(-np.diff(words.first) // half)
