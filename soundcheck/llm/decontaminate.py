@@ -9,6 +9,8 @@ are scored.  No item above the threshold is missed.
 
 Retrieved items are then verified in the passage: which of the item's words lie under a run of
 five words that the passage has too, in the question and in the answer (its last sentence).
+An answer too short for such a run is looked for word by word where the question ends.  An item
+also counts as found when enough of question and answer together is there.
 
 Items of fewer than five words cannot be told from chance and never match; null and empty
 texts match nothing.  Words are letters and digits, in upper and lower case alike.
@@ -42,8 +44,8 @@ _MATCHES = "key long, item_id long, score double, question_overlap double, answe
 @dataclass
 class Index:
     """``terms`` sorted; ``highest`` score of each term over all items and ``block_highest``
-    by block; per item, in order of blocks: its terms, their scores, its runs of words and
-    how many of its words are the question."""
+    by block; per item, in order of blocks: its terms, their scores, its runs of words, how
+    many of its words are the question, and the words of its answer."""
 
     terms: np.ndarray
     highest: np.ndarray
@@ -52,6 +54,7 @@ class Index:
     items: list[tuple[np.ndarray, np.ndarray]]
     runs: list[np.ndarray]
     question: list[int]
+    answers: list[np.ndarray]
     longest: int
 
 
@@ -85,10 +88,11 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
         at, score = scored[j]
         blocks[at, place // BLOCK_ITEMS] = np.maximum(blocks[at, place // BLOCK_ITEMS], score * (1 + 1e-6))
     runs, first = words.runs(RUN), words.first
+    question = [int(count[kept[j]] - min(answer[kept[j]], count[kept[j]])) for j in order]
     return Index(
         terms, blocks.max(axis=1), blocks, [items[kept[j]][0] for j in order], [scored[j] for j in order],
         [runs[first[kept[j]]: first[kept[j] + 1] - RUN + 1] for j in order],
-        [int(count[kept[j]] - min(answer[kept[j]], count[kept[j]])) for j in order], int(count.max()),
+        question, [words.hashes[first[kept[j]] + asked: first[kept[j] + 1]] for j, asked in zip(order, question)], int(count.max()),
     )
 
 
@@ -119,6 +123,20 @@ def search(index: Index, passage: np.ndarray, term: np.ndarray, threshold: float
                     yield int(passage[a]), item, score
 
 
+def _covered(index: Index, item: int, hashes: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Which words of an item a passage has; ``hashes`` and ``runs`` are the passage's."""
+    shared = np.flatnonzero(np.isin(index.runs[item], runs))
+    covered = np.zeros(len(index.runs[item]) + RUN - 1, dtype=bool)
+    covered[(shared[:, None] + np.arange(RUN)).ravel()] = True
+    question, answer = index.question[item], index.answers[item]
+    if len(shared) and len(answer) < RUN:  # a changed word before it leaves no run to hold it
+        after = np.flatnonzero(runs == index.runs[item][shared[-1]]) + RUN
+        reach = max(0, question - shared[-1] - RUN) + len(answer) + RUN
+        near = after[:, None] + np.arange(reach)
+        covered[question:] |= np.isin(answer, hashes[near[near < len(hashes)]])
+    return covered
+
+
 def _finder(index: Index, threshold: float, overlap: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         half = max(index.longest, 32)  # passages are two halves long and start at each half, so one holds any item whole
@@ -144,12 +162,10 @@ def _finder(index: Index, threshold: float, overlap: float) -> Callable[[Iterato
                 doc = int(np.searchsorted(base, number, side="right")) - 1
                 begin = words.first[doc] + (number - base[doc]) * half
                 end = min(begin + 2 * half, words.first[doc + 1])
-                shared = np.flatnonzero(np.isin(index.runs[item], runs[begin: max(begin, end - RUN + 1)]))
-                covered = np.zeros(len(index.runs[item]) + RUN - 1, dtype=bool)
-                covered[(shared[:, None] + np.arange(RUN)).ravel()] = True
+                covered = _covered(index, item, words.hashes[begin:end], runs[begin: max(begin, end - RUN + 1)])
                 question, answer = covered[: index.question[item]], covered[index.question[item]:]
                 found = (float(question.mean()) if len(question) else float(answer.mean()), float(answer.mean()) if len(answer) else 1.0)
-                if found[0] >= overlap and found[1] >= overlap / 2:
+                if found[0] >= overlap and found[1] >= overlap / 2 or covered.mean() >= overlap:
                     match = (int(keys[doc]), index.ids[item])
                     best[match] = max(best.get(match, (0.0,)), (score, *found))
             rows = [(*match, *values) for match, values in best.items()]
@@ -164,7 +180,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, threshold: float = 0.5, o
     """Documents with the test items they contain: ``doc_id``, ``item_id``, the BM25 ``score`` as
     a fraction of the item's own, and the shares of its question and answer found.
 
-    ``overlap`` of the question and half that of the answer must be found.
+    ``overlap`` of the question and half that of the answer must be found, or ``overlap`` of both together.
     """
     found = _matches(docs, items, threshold, overlap)
     return found.select(real_id(F.col("key")).alias("doc_id"), "item_id", "score", "question_overlap", "answer_overlap")
