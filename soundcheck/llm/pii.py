@@ -4,6 +4,7 @@ Numbers and dates that pass their own rules (check digits, calendar, numbering p
 numbered within all valid values of their format, and a keyed Feistel cipher permutes those
 numbers.  Equal values therefore get equal pseudonyms in every document, different values
 different ones, pseudonyms are valid too, and whoever holds the key can turn them back.
+Phone numbers outside the numbering plan are replaced by others outside it.
 
 Recognised: payment cards, phone numbers of the North American plan, social security numbers,
 IPv4 addresses, dates, the part of e-mail addresses before the @, and access-key ids.
@@ -87,13 +88,16 @@ def _card(found: str, key: bytes, back: bool) -> str | None:
 
 def _phone(found: str, key: bytes, back: bool) -> str | None:
     digits = re.sub(r"\D", "", found)
-    area, exchange, line = int(digits[-10:-7]) - 200, int(digits[-7:-4]) - 200, int(digits[-4:])
-    if area < 0 or exchange < 0:
-        return None
-    value = permuted((area * 800 + exchange) * 10_000 + line, 800 * 800 * 10_000, key, "phone", back)
-    rest, line = divmod(value, 10_000)
-    area, exchange = divmod(rest, 800)
-    return _fill(found, f"{digits[:-10]}{area + 200}{exchange + 200}{line:04}")
+    area, exchange, line = int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:])
+    if area >= 200 and exchange >= 200:
+        value = permuted(((area - 200) * 800 + exchange - 200) * 10_000 + line, 800 * 800 * 10_000, key, "phone", back)
+        rest, line = divmod(value, 10_000)
+        area, exchange = (x + 200 for x in divmod(rest, 800))
+    else:  # first the areas below 200 with any exchange, then the others with exchanges below 200
+        place = area * 1_000 + exchange if area < 200 else 200_000 + (area - 200) * 200 + exchange
+        place, line = divmod(permuted(place * 10_000 + line, 360_000 * 10_000, key, "phone-unplanned", back), 10_000)
+        area, exchange = divmod(place, 1_000) if place < 200_000 else divmod(place - 200_000 + 200 * 200, 200)
+    return _fill(found, f"{digits[:-10]}{area:03}{exchange:03}{line:04}")
 
 
 def _social(found: str, key: bytes, back: bool) -> str | None:
