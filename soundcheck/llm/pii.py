@@ -6,8 +6,8 @@ numbers.  Equal values therefore get equal pseudonyms in every document, differe
 different ones, pseudonyms are valid too, and whoever holds the key can turn them back.
 Phone numbers outside the numbering plan are replaced by others outside it.
 
-Recognised: payment cards, phone numbers of the North American plan, social security numbers,
-IPv4 addresses, dates, the part of e-mail addresses before the @, and access-key ids.
+Recognised: payment cards, phone numbers of the North American plan and those with a + and
+country code (which stays), IBANs (the country stays), social security numbers, IPv4 addresses, dates, the part of e-mail addresses before the @, and access-key ids.
 Everything else stays as it is, to the character.  Null texts stay null.
 """
 
@@ -86,6 +86,36 @@ def _card(found: str, key: bytes, back: bool) -> str | None:
     return _fill(found, new + luhn_digit(new))
 
 
+def _international(found: str, key: bytes, back: bool) -> str | None:
+    plain = found.replace("(0)", "(o)", 1)  # dialled only within the country, so no part of the number
+    digits = re.sub(r"\D", "", plain)
+    code = 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_CODES else 3
+    number = digits[code:]
+    if digits[0] == "1":
+        return _phone(found, key, back) if len(number) == 10 else None
+    if not 8 <= len(digits) <= 15:
+        return None
+    least = 0 if number[0] == "0" else 10 ** (len(number) - 1)  # a first digit of 0 stays, others never become 0
+    size = 9 * least or 10 ** (len(number) - 1)
+    new = least + permuted(int(number) - least, size, key, f"phone+{digits[:code]}{'' if least else '-0'}", back)
+    return _fill(plain, digits[:code] + str(new).zfill(len(number))).replace("(o)", "(0)")
+
+
+def iban_digits(country: str, account: str) -> str:
+    """The two check digits between ``country`` and ``account``."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in f'{account}{country}00')) % 97:02}"
+
+
+def _iban(found: str, key: bytes, back: bool) -> str | None:
+    plain = found.replace(" ", "")
+    country, account = plain[:2], plain[4:]
+    if iban_digits(country, account) != plain[2:4]:
+        return None
+    account = _permute_text(account, key, f"iban{country}", back)
+    new = iter(country + iban_digits(country, account) + account)
+    return "".join(c if c == " " else next(new) for c in found)
+
+
 def _phone(found: str, key: bytes, back: bool) -> str | None:
     digits = re.sub(r"\D", "", found)
     area, exchange, line = int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:])
@@ -147,10 +177,22 @@ def _access_key(found: str, key: bytes, back: bool) -> str:
     return found[:4] + _permute_text(found[4:], key, "access", back)
 
 
+#: Country codes of two digits; 1 and 7 have one digit, all others three.
+TWO_DIGIT_CODES = set("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
+#: Characters of an IBAN, and the countries where it has so many.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBANS = "|".join(f"(?:{countries.replace(' ', '|')})\\d\\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items())
+
 #: What each kind looks like; the function beside it checks a find and makes the pseudonym.
 KINDS = {
     "email": (r"[A-Za-z0-9][A-Za-z0-9._%+\-]{0,63}@[A-Za-z0-9](?:[A-Za-z0-9\-]*\.)+[A-Za-z]{2,}", _mail),
     "phone": (r"(?<![\w+])(?:\+1[ .\-]?)?\(\d{3}\) ?\d{3}[ .\-]\d{4}(?!\w)|(?<![\w+])(?:\+1[ .\-]?)?\d{3}[.\-]\d{3}[.\-]\d{4}(?!\w)", _phone),
+    "phone_abroad": (r"(?<![\w+])\+[1-9]\d{0,2}[ .\-/]?(?:\(\d{1,5}\)[ .\-/]?)?\d(?:[ .\-/]?\d){3,13}(?!\w)", _international),
+    "iban": (rf"(?<!\w)(?=[A-Z][A-Z]\d\d)(?:{_IBANS})(?!\w)", _iban),
     "card": (r"(?<![\w.\-])(?:4\d{3}|5[1-5]\d\d|2[2-7]\d\d|6011|65\d\d)(?:[ \-]?\d{4}){3}(?![\w\-])|(?<![\w.\-])3[47]\d\d[ \-]?\d{6}[ \-]?\d{5}(?![\w\-])", _card),
     "social": (r"(?<![\w\-])\d{3}-\d{2}-\d{4}(?![\w\-])", _social),
     "ipv4": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _address),
