@@ -31,6 +31,8 @@ from soundcheck.llm.shared import keyed_texts, real_id, stored
 #: Split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The one special token of the vocabulary; where a text holds it, it is a single id.
+SPECIAL = {"<|endoftext|>": 50256}
 SEPARATOR = 0
 
 SHARD_ITEMS = 8_000
@@ -47,16 +49,16 @@ _SOLVED = "shard long, island int, sequences long, bins array<int>"
 def _encoder(folder: str) -> tiktoken.Encoding:
     with open(os.path.join(folder, VOCABULARY), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def _cutter(size: int, folder: str | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(folder or os.environ["TOKENIZER_DIR"]).encode_ordinary
+        encode = _encoder(folder or os.environ["TOKENIZER_DIR"]).encode
         for batch in batches:
             rows = []
             for key, text in zip(batch["key"].to_pylist(), batch["text"]):
-                ids = np.array([*encode(text.as_py()), SEPARATOR], dtype="<u4")
+                ids = np.array([*encode(text.as_py(), allowed_special="all"), SEPARATOR], dtype="<u4")
                 ends = range(len(ids) % size or size, len(ids) + 1, size)
                 for piece, end in enumerate(ends):
                     start = max(0, end - size) if piece else 0
