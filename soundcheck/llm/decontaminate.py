@@ -189,7 +189,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, threshold: float = 0.5, o
 def without_test_items(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that contain none of the ``items``, with all their columns."""
     found = stored(_matches(docs, items, threshold, overlap).select(F.col("key").alias("_dropped")).distinct())
-    return docs.join(found, text_key(docs["doc_id"], docs["text"]) == F.col("_dropped"), "left_anti")
+    return docs.join(found, text_key(docs["doc_id"], docs["text"]) == found["_dropped"], "left_anti")
 
 
 def _matches(docs: DataFrame, items: DataFrame, threshold: float, overlap: float) -> DataFrame:

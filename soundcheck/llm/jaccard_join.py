@@ -189,7 +189,7 @@ def one_per_component(docs: DataFrame, n: int = 5, likeness: Fraction = Fraction
     """The rows of ``docs`` whose document has the smallest id of its component, with all their columns."""
     found = _components(docs, n, likeness, BLOCK_ROWS)
     dropped = found.where("root != key").select(F.col("key").alias("_dropped"))
-    return docs.join(dropped, text_key(docs["doc_id"], docs["text"]) == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, text_key(docs["doc_id"], docs["text"]) == dropped["_dropped"], "left_anti")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

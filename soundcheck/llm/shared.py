@@ -1,7 +1,8 @@
 """What the text operators share: document keys, tables that cut lineage, bounded slices.
 
 Documents are told apart by ``doc_id``.  A row without one gets a key made from its text,
-below every real id, so it takes part like any other row and comes out with a null id.
+above every real id, so it takes part like any other row, stands behind documents that have an id,
+and comes out with a null id.
 Repeated rows (same id, same text) count as one document wherever documents are compared.
 """
 
@@ -18,19 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Keys under this value belong to rows without an id.
-NO_ID = -(2**61)
+#: Keys from this value on belong to rows without an id; real ids lie below it.
+NO_ID = 2**61
 
 
 def text_key(doc_id: Column, text: Column) -> Column:
-    """``doc_id``, or for a null id a key from the text below ``NO_ID``."""
-    made = F.lit(2 * NO_ID) + F.pmod(F.xxhash64(text), F.lit(2**61 - 1))
+    """``doc_id``, or for a null id a key from the text, from ``NO_ID`` on."""
+    made = F.lit(NO_ID) + F.pmod(F.xxhash64(text), F.lit(2**61 - 1))
     return F.coalesce(doc_id.cast("long"), made)
 
 
 def real_id(key: Column) -> Column:
     """The id behind a ``text_key``: null for rows that had none."""
-    return F.when(key >= F.lit(NO_ID), key)
+    return F.when(key < F.lit(NO_ID), key)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, key string, kept string, _0 int"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, key string, kept string, _0 int, _dropped long"
 ODD_TEXTS = [None, "", " ", "\n\t ", "one", "One two", "one  two\nthree four", "é ü 漢字 \x00 x", "word " * 3000, "a\x0bb\x0cc", "x" * 50_000]
 
 
@@ -29,7 +29,7 @@ def documents(spark: SparkSession, seed: int = 0, n: int = 60) -> tuple[DataFram
             else:
                 texts.append(" ".join(rng.choices(words, k=10) + old[:40] + rng.choices(words, k=5)))
     rows = list(zip(rng.sample(range(10 * n), len(texts)), texts))
-    spark_rows = [(i, t, None, "s", None, "key", None, 1) for i, t in rows]
+    spark_rows = [(i, t, None, "s", None, "key", None, 1, i) for i, t in rows]
     return spark.createDataFrame(spark_rows, SCHEMA).repartition(3), rows
 
 
