@@ -7,7 +7,7 @@ The tree is found by truncation peeling.  Start at the greatest depth with the c
 end there.  Strip the last turn of every node, add the conversations that end one level higher, and
 group what has become equal: these are the nodes of that level, and their figures are sums over
 the rows that met.  So each level costs one grouping of what is left, in which a node that very many
-conversations share is summed before it travels.
+conversations share is summed before it travels.  Levels are written one after the other.
 
 Conversations are paths of fixed-size turn names (a digest of role and text, and the text's number of
 words), so stripping a turn shortens the path.  Turns are ordered by ``turn``, null first, repeated
@@ -18,21 +18,19 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from soundcheck.llm.shared import stored
+from soundcheck.llm.shared import new_folder, stored
 
 #: Bytes of a turn's name: 16 of its digest and 4 of its number of words.
 TURN = 20
-#: Ids in one piece of a long list of conversations, and levels that are written at once.
+#: Ids in one piece of a long list of conversations.
 PIECE_IDS = 2_000
-LEVELS = 8
 
-_NODE = "path binary, depth int, conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, ends_sha256 string"
+_NODE = "path binary, conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, ends_sha256 string"
 
 
 def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
@@ -117,7 +115,7 @@ def _level(below: DataFrame | None, ended: DataFrame, depth: int) -> DataFrame:
         F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"), F.sum("n_children").alias("n_children"),
         F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens"), F.max("ends_sha256").alias("ends_sha256"))
     return met.select(
-        "path", F.lit(depth).alias("depth"), "conv_id", "n_convs", "n_children", F.greatest("n_leaves", F.lit(1)).alias("n_leaves"),
+        "path", "conv_id", "n_convs", "n_children", F.greatest("n_leaves", F.lit(1)).alias("n_leaves"),
         (F.col("saved_tokens") + (F.col("n_convs") - 1) * _last_words(F.col("path"))).alias("saved_tokens"), "ends_sha256")
 
 
@@ -130,15 +128,12 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """
     ended = stored(ended_together(conversation_paths(turns, conversations)).repartitionByRange("depth", "path"))
     deepest = ended.agg(F.max("depth")).first()[0]
-    below, written = None, []
-    for top in range(-1 if deepest is None else deepest, -1, -LEVELS):
-        levels = []
-        for depth in range(top, max(-1, top - LEVELS), -1):
-            below = _level(below, ended, depth)
-            levels.append(below)
-        written.append(stored(reduce(DataFrame.union, levels)))
-        below = written[-1].where(F.col("depth") == max(0, top - LEVELS + 1))
-    nodes = reduce(DataFrame.union, written) if written else turns.sparkSession.createDataFrame([], _NODE)
+    spark, folder, below = turns.sparkSession, new_folder(turns.sparkSession), None
+    for depth in range(-1 if deepest is None else deepest, -1, -1):
+        level = f"{folder}/depth={depth}"
+        _level(below, ended, depth).write.parquet(level)
+        below = spark.read.schema(_NODE).parquet(level)
+    nodes = spark.createDataFrame([], f"{_NODE}, depth int") if below is None else spark.read.schema(f"{_NODE}, depth int").parquet(folder)
     own = F.md5("path")
     parent = F.when(F.col("depth") > 0, F.md5(F.expr(f"substring(path, 1, octet_length(path) - {TURN})")))
     parents = nodes.where("n_children > 0").select(own.alias("parent"), F.col("conv_id").alias("parent_conv_id"))

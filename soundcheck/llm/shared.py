@@ -55,12 +55,17 @@ def shared_folder(spark: SparkSession) -> str:
     return (found or _local_folder()).rstrip("/")
 
 
+def new_folder(spark: SparkSession) -> str:
+    """The path of an intermediate table that does not exist yet."""
+    return f"{shared_folder(spark)}/soundcheck-llm/{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to a new table in the shared folder and read back.
 
     Later steps start from the files, which survive the loss of any executor.
     """
-    path = f"{shared_folder(df.sparkSession)}/soundcheck-llm/{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
