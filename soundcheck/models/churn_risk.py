@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from soundcheck.jobs.output import output_root, write_table
 from soundcheck.sources.catalog import Catalog
 
 FEATURES = (
@@ -110,9 +111,13 @@ def churn_panel(t: Catalog, first: dt.date, last: dt.date, lookback: int = 60, h
 
 
 def churn_risk_scores(spark: SparkSession, root: str, first: dt.date = dt.date(2023, 1, 1),
-                      last: dt.date = dt.date(2024, 12, 1), split: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
-    """Churn score in [0, 1] for each active listener and month start from ``split`` on."""
-    panel = churn_panel(Catalog.load(spark, root), first, last)
+                      last: dt.date = dt.date(2024, 12, 1), split: dt.date = dt.date(2024, 7, 1),
+                      out: str | None = None) -> DataFrame:
+    """Churn score in [0, 1] for each active listener and month start from ``split`` on.
+
+    The panel is written once; training goes over it many times.
+    """
+    panel = write_table(churn_panel(Catalog.load(spark, root), first, last), output_root(spark, root, out), "churn_panel")
     train = panel.where(F.col("month_start") < F.lit(split)).withColumn("y", F.col("label").cast("double"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),

@@ -1,7 +1,7 @@
 """Domain-free DataFrame building blocks: joins, reshaping, shares, buckets, sampling, top-k."""
 
 from soundcheck.operators.buckets import histogram, quantile_bucket
-from soundcheck.operators.joins import band_join, lookup, mark_join
+from soundcheck.operators.joins import as_of_join, band_join, lookup, mark_join
 from soundcheck.operators.reshape import (
     dense_crosstab,
     dense_grid,
@@ -16,6 +16,7 @@ from soundcheck.operators.topk import last_n, top_k, top_k_per_group
 from soundcheck.operators.windows import over_index, pct_vs_mean, share_of_total, share_within
 
 __all__ = [
+    "as_of_join",
     "band_join",
     "dense_crosstab",
     "dense_grid",

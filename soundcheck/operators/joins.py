@@ -1,10 +1,10 @@
-"""Joins: dimension lookups, membership marks and a day-bucketed time-band join."""
+"""Joins: dimension lookups, membership marks, a day-bucketed time-band join and an as-of join."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundcheck.functions.columns import MICROS_PER_DAY
@@ -68,3 +68,16 @@ def band_join(
         & (gap < F.lit(lo))
     )
     return l_.join(r, cond, "inner").drop(l_["_band_day"]).drop(r["_band_day"]).drop(r[on])
+
+
+def as_of_join(left: DataFrame, right: DataFrame, on: str, left_ts: str, right_ts: str, tie: str) -> DataFrame:
+    """Each left row with the latest right row of the same ``on`` at or before it; others are dropped.
+
+    Of right rows at the same time the one with the greatest ``tie`` counts.  Each right row holds until the
+    next one, so a left row meets exactly one, and a key with very many left rows can be
+    split over tasks.
+    """
+    following = Window.partitionBy(on).orderBy(right_ts, tie)
+    held = right.where(F.col(on).isNotNull()).distinct().withColumn("_until", F.lead(right_ts).over(following))
+    in_force = (left[on] == held[on]) & (left[left_ts] >= held[right_ts]) & (held["_until"].isNull() | (left[left_ts] < held["_until"]))
+    return left.join(held, in_force).drop(held[on]).drop("_until")

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundcheck.functions.columns import MONTH_ABBRS, WEEKDAYS, in_list_flag, round_even, year_month
-from soundcheck.operators.reshape import reindex_domain, unpivot_measures
+from soundcheck.functions.columns import MONTH_ABBRS, WEEKDAYS, in_list_flag, month_abbr, round_even, year_month
+from soundcheck.operators.reshape import order_by_domain, reindex_domain, unpivot_measures
 from soundcheck.operators.windows import pct_vs_mean
 from soundcheck.plans.base import div, final_measures, measured_plays, measures, report, rows
 from soundcheck.sources.catalog import Catalog
@@ -53,15 +53,11 @@ def seasonality(t: Catalog) -> DataFrame:
     """Plays per month of the year pooled over all years, against the mean of the observed months."""
     counts = (
         measured_plays(t).where(F.col("listen_start_ts").isNotNull())
-        .groupBy(F.month("listen_start_ts").cast("int").alias("sort_order"))
+        .groupBy(month_abbr("listen_start_ts").alias("month_abbr"))
         .agg(*final_measures("sessions"))
     )
-    abbrs = F.array(*[F.lit(m) for m in MONTH_ABBRS])
-    return (
-        pct_vs_mean(counts, "sessions")
-        .select("sort_order", F.element_at(abbrs, F.col("sort_order")).alias("month_abbr"), "sessions", "pct_vs_avg")
-        .orderBy("sort_order")
-    )
+    return order_by_domain(pct_vs_mean(counts, "sessions"), "month_abbr", MONTH_ABBRS).select(
+        "sort_order", "month_abbr", "sessions", "pct_vs_avg")
 
 
 SEASONALITY_SQL = """

@@ -103,7 +103,7 @@ class Catalog:
         )
 
     def _locate_and_read(self, name: str) -> DataFrame:
-        for stem in (name, EXPORT_FILE_STEMS[name]):
+        for stem in (name, EXPORT_FILE_STEMS.get(name, name)):
             path = f"{self.root}/{stem}.{self.fmt}"
             try:
                 return self._read(name, path)
@@ -114,7 +114,7 @@ class Catalog:
 
     def table(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
-            raise KeyError(f"unknown table {name!r}; known: {', '.join(TABLES)}")
+            raise KeyError(f"unknown table {name!r}; known: {', '.join(SCHEMAS)}")
         if name not in self._frames:
             self._frames[name] = bind_by_name(self._locate_and_read(name), SCHEMAS[name])
         return self._frames[name]
@@ -135,6 +135,10 @@ class Catalog:
     def sessions(self) -> DataFrame:
         return self.table("listening_sessions")
 
+    @property
+    def library_plays(self) -> DataFrame:
+        return self.table("library_plays")
+
     @property
     def events(self) -> DataFrame:
         return self.table("subscription_events")

@@ -1,4 +1,4 @@
-"""Declared schemas of the nine raw tables.
+"""Declared schemas of the nine raw tables of the star schema, and of the log of library plays.
 
 Columns are bound by name, never by position.  Ids are ``bigint``, timestamps carry no
 zone, play revenue is ``decimal(18,6)`` (a play earns well under a cent, so it is never
@@ -93,6 +93,14 @@ PLANS = _struct(
     ("offline_listening", _B),
 )
 
+LIBRARY_PLAYS = _struct(
+    ("play_id", _S),
+    ("user_id", _L),
+    ("track_id", _L),
+    ("play_ts", _TS),
+    ("listen_seconds", _D),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "listening_sessions": PLAYS,
     "subscription_events": EVENTS,
@@ -105,8 +113,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "plans": PLANS,
 }
 
+#: The star schema.
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Plays that listeners picked from their own library are logged apart from the star schema.
+SCHEMAS["library_plays"] = LIBRARY_PLAYS
+
 
 # File stems of the dashboard export layout (one CSV per table), accepted as a fallback
 # when a table is not found under its own name.

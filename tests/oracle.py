@@ -9,13 +9,13 @@ import os
 
 import duckdb
 
-from soundcheck.sources.schemas import TABLES
+from soundcheck.sources.schemas import SCHEMAS
 
 
 def duck(sf_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in SCHEMAS:
         path = os.path.join(sf_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

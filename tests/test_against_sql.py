@@ -32,6 +32,9 @@ REPORTS = {
     "retention": ["listener_retention_cohorts"],
     "royalties": ["artist_royalty_statement"],
     "concurrency": ["concurrent_play_violations"],
+    "subscriptions": ["tier_mismatch_plays", "subscription_survival"],
+    "recommender": ["recommender_effect"],
+    "audiences": ["artist_audience_overlap"],
     "value_labels": ["report_value_labels"],
 }
 CASES = [(m, n) for m, names in REPORTS.items() for n in names]
