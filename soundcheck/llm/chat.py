@@ -2,7 +2,8 @@
 
 A turn is ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a line break.  Control strings
 inside roles and texts get a backslash after their first character, and backslashes are
-doubled, so no text can end its own turn and ``unescaped`` restores it exactly.
+doubled, so no text can end its own turn and ``unescaped`` restores it exactly.  A line break in a
+role becomes a backslash and an n.
 
 Turns are assembled by column: the lengths of all segments of a batch give their offsets in
 one output buffer, and every segment is copied there at once.
@@ -39,6 +40,10 @@ def unescaped(text: str) -> str:
     return re.sub(r"\\(\\?)", r"\1", text)
 
 
+def _unescaped_role(role: str) -> str:
+    return re.sub(r"\\([\\n]?)", lambda m: "\n" if m[1] == "n" else m[1], role)
+
+
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' UTF-8 bytes and where each begins, with one more entry at the end."""
     texts = texts.cast(pa.large_string())
@@ -51,7 +56,7 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def assemble(turns: pa.Table) -> pa.RecordBatch:
     """Whole conversations from their turns, which come sorted."""
     role, text = (escaped(pc.fill_null(turns[c].combine_chunks().cast(pa.large_string()), "")) for c in ("role", "text"))
-    n = len(role)
+    role, n = pc.replace_substring(role, "\n", "\\n"), len(role)
     fixed = [pa.array([x], pa.large_string()) for x in (START, "\n", END)]
     parts = [fixed[0], role, fixed[1], text, fixed[2]]
     sources = [_bytes(x) for x in parts]
@@ -117,7 +122,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 def parsed(text: str) -> list[tuple[str, str]]:
     """The (role, text) pairs that a formatted conversation was made from."""
     turns = (turn.partition("\n") for turn in text.split(START)[1:])
-    return [(unescaped(role), unescaped(said.removesuffix(END))) for role, _, said in turns]
+    return [(_unescaped_role(role), unescaped(said.removesuffix(END))) for role, _, said in turns]
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
