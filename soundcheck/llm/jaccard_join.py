@@ -1,6 +1,6 @@
 """Joining documents whose sets of word n-grams are alike (Jaccard similarity).
 
-Multiple-global-order filtering: put all n-grams in a random global order, and two sets of
+Multiple-global-order filtering, in the form of min-hash bands: put all n-grams in a random global order, and two sets of
 similarity s start with the same n-gram with probability s.  Candidates must agree on this
 under ``ORDERS`` different orders at once, which sets that merely share a common passage hardly ever
 do.  As alike sets may fail too, the test is repeated with new orders until a pair that is
@@ -8,8 +8,11 @@ just alike enough passes at least once, but for a chance below ``MISS``.  Candid
 together form a cell; links do not leave it, and within it every similarity is computed
 exactly from the texts.
 
-Documents with equal sets are one class and take part once.  A cell of many documents is
-checked in blocks, every pair of blocks in a task of its own.
+Documents with equal sets are one class and take part once.  A cell too large for one task is
+cut into blocks, and each is checked by itself, together with the cell's first document, to which
+nearly all near copies are alike.  Only documents that this leaves apart from the cell's largest group
+are then compared with all blocks, so the work grows with the size of a group of near copies,
+not with its square.
 
 Words are runs of characters other than white space, with A-Z in lower case.  A text of
 fewer than n words counts as one n-gram; one without words is linked with nothing.
@@ -24,7 +27,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundcheck.llm.components import components
@@ -35,8 +38,9 @@ from soundcheck.llm.words import STEP, Words, distinct, mixed
 ORDERS = 6
 #: Chance, for a pair just alike enough, not to become candidates.
 MISS = 1e-8
-#: Documents in a block of a cell, and texts (by bytes) that one task checks.
+#: Documents and bytes of text in a block of a cell, about, and texts (by bytes) that one task checks.
 BLOCK_ROWS = 1500
+BLOCK_BYTES = 16 << 20
 TASK_BYTES = 16 << 20
 SLICE_BYTES = 4 << 20
 
@@ -152,31 +156,44 @@ def _components(docs: DataFrame, n: int, likeness: Fraction, block_rows: int) ->
         _sketcher(n, likeness), "key long, size long, name binary, tests array<long>"))
     classes = sketches.where("size > 0").groupBy("name").agg(F.min("key").alias("leader"))
     leaders = sketches.join(classes.select(F.col("leader").alias("key")), "key", "left_semi").dropDuplicates(["key"])
-    shared = Window.partitionBy("test").orderBy("key")
-    candidates = (
-        leaders.select("key", F.explode("tests").alias("test"))
-        .select("key", F.first("key").over(shared).alias("hub"))
-        .where("key != hub").distinct()
-    )
+    tests = leaders.select("key", F.explode("tests").alias("test"))
+    hubs = tests.groupBy("test").agg(F.min("key").alias("hub"), F.count(F.lit(1)).alias("many")).where("many > 1").drop("many")
+    candidates = tests.join(hubs, "test").where("key != hub").select("key", "hub").distinct()
     tied = components(candidates)
-    cells = stored(tied.select(F.col("id").alias("key"), F.col("root").alias("cell"))
-                   .union(tied.select("root", "root").distinct()))
-    blocks = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
-    own = F.pmod(F.xxhash64("key"), F.col("blocks"))
-    partners = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: x != F.col("own")))
-    dealt = (
-        texts.dropDuplicates(["key"]).join(cells.join(blocks, "cell"), "key")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(partners))
-        .select("key", "text", "cell", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-    )
+    cells = tied.select(F.col("id").alias("key"), F.col("root").alias("cell")).union(tied.select("root", "root").distinct())
+    members = stored(texts.dropDuplicates(["key"]).join(cells, "key"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / block_rows, F.sum(F.octet_length("text")) / BLOCK_BYTES))
+    cut = members.groupBy("cell").agg(blocks.alias("blocks"))
+    members = members.join(cut, "cell").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    links = (
-        dealt.withColumn("task", F.pmod(F.xxhash64("cell", "one", "two"), F.lit(1 + size // TASK_BYTES)))
-        .groupBy("task").applyInArrow(_checker(n, likeness), "key long, root long")
-    )
+
+    def linked_within(rows: DataFrame) -> DataFrame:
+        """Links between documents that have ``cell``, ``one`` and ``two`` in common."""
+        return (
+            rows.select("key", "text", "cell", "one", "two")
+            .withColumn("task", F.pmod(F.xxhash64("cell", "one", "two"), F.lit(1 + size // TASK_BYTES)))
+            .groupBy("task").applyInArrow(_checker(n, likeness), "key long, root long")
+        )
+
+    first = members.where((F.col("key") == F.col("cell")) & (F.col("blocks") > 1)).withColumn("own", F.col("block"))
+    first = first.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("block != own").drop("own")
+    none = F.lit(-1).cast("long").alias("two")
+    links = stored(linked_within(members.union(first.select(members.columns)).select("*", F.col("block").alias("one"), none)))
     linked = components(links)
+    # In cells of several blocks: documents outside the largest group may have links into other blocks.
+    large = members.where("blocks > 1").join(linked.withColumnRenamed("id", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    groups = large.groupBy("cell", "root").agg(F.count(F.lit(1)).alias("many"))
+    largest = groups.groupBy("cell").agg(F.max_by("root", F.struct("many", "root")).alias("largest"))
+    apart = large.join(largest, "cell").where("root != largest").select("key", "text", "cell", "blocks", "block")
+    apart = stored(apart)
+    if not apart.isEmpty():
+        parts = apart.groupBy("cell").agg(F.ceil(F.greatest(F.count(F.lit(1)) / block_rows, F.sum(F.octet_length("text")) / BLOCK_BYTES)).alias("parts"))
+        part = F.pmod(F.xxhash64("key", F.lit(1)), F.col("parts"))
+        every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+        searching = apart.join(parts, "cell").select("key", "text", "cell", every("blocks").alias("one"), part.alias("two"))
+        searched = members.join(parts, "cell").select("key", "text", "cell", F.col("block").alias("one"), every("parts").alias("two"))
+        both = searching.union(searched).dropDuplicates(["key", "cell", "one", "two"])
+        linked = components(links.union(linked_within(both)))
     found = (
         sketches.select("key", "size", "name")
         .join(classes, "name", "left")

@@ -167,7 +167,8 @@ def pack_documents(docs: DataFrame, size: int = 2048, tokenizer_dir: str | None
     items = pieces.where(F.col("length") < size)
     shards = 1 + items.count() // shard_items
     dealt = stored(
-        items.groupBy(F.pmod(F.xxhash64("key", "piece"), F.lit(shards)).alias("shard"))
+        # The row's own number deals out repeated rows as well.
+        items.groupBy(F.pmod(F.xxhash64("key", "piece", F.monotonically_increasing_id()), F.lit(shards)).alias("shard"))
         .agg(F.sort_array(F.collect_list(F.struct("key", "piece", "start", "length", "ids_crc32"))).alias("items"))
     )
     searched = dealt.select("shard", F.col("items.length").alias("lengths"))

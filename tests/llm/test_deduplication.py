@@ -75,13 +75,34 @@ def alike(rows, n, likeness):
     return {i: (len(x), root[i]) for i, x in sets.items()}
 
 
-@pytest.mark.parametrize("n, likeness, block_rows", [(4, Fraction(85, 100), 1500), (5, Fraction(4, 5), 2)])
+@pytest.mark.parametrize("n, likeness, block_rows", [(4, Fraction(85, 100), 1500), (5, Fraction(4, 5), 2), (4, Fraction(85, 100), 1)])
 def test_near_copies_form_the_components_of_all_links(spark, n, likeness, block_rows):
     docs, rows = documents(spark, seed=2)
     result = jaccard_join.ngram_components(docs, n, likeness, block_rows).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in result} == alike(rows, n, likeness)
 
 
+def test_documents_apart_from_the_largest_group_keep_their_links(spark):
+    # A long chain: neighbours are alike, its ends are not, so most documents are not alike the first one.
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(words[4 * i: 4 * i + 100])) for i in range(60)] + [(100 + i, " ".join(words[:100]) + f" end{i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for block_rows in (7, 1500):
+        result = jaccard_join.ngram_components(docs, 4, Fraction(85, 100), block_rows).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in result} == alike(rows, 4, Fraction(85, 100))
+
+
+def test_rows_without_id_never_displace_documents(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(7, text), (None, text), (5, text), (None, text), (None, None)], "doc_id long, text string")
+    exact = {(r.doc_id, r.keep_id, r.kept) for r in exact_dedup.exact_duplicates(docs).collect()}
+    assert exact == {(5, 5, True), (7, 5, False), (None, 5, False), (None, None, True)}
+    near = {(r.doc_id, r.component_id) for r in jaccard_join.ngram_components(docs).collect()}
+    assert near == {(5, 5), (7, 5), (None, 5), (None, None)}
+    left = {(r.doc_id, r.n_removed) for r in substring_dedup.remove_repeated_passages(docs).collect()}
+    assert left == {(5, 0), (7, 40), (None, 40), (None, 0)}
+
+
 def test_one_document_of_each_component_stays(spark):
     docs, rows = documents(spark, seed=2)
     want = {root for _, root in alike(rows, 5, Fraction(4, 5)).values()}
