@@ -9,6 +9,10 @@ as one packed string, to the minimiser's bucket.  There the windows are sorted a
 but the earliest of its kind is marked.  Repeats within a slice of the input are marked
 before anything travels, so a passage copied many times reaches its bucket once per slice.
 
+Some minimisers, such as a phrase that most documents have, would fill more than a bucket.  They are
+found in a sample of the documents, and their windows are dealt out by the hash of the whole
+window instead, as hashes without their words.  The sample decides only where windows travel, never the result.
+
 Null and empty texts have no words; ``doc_id`` must tell documents apart, and repeated rows
 count as one document.
 """
@@ -24,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundcheck.llm.shared import keyed_texts, real_id, text_slices
+from soundcheck.llm.shared import keyed_texts, real_id, stored, text_slices
 from soundcheck.llm.words import Words
 
 #: Neighbouring words that make up a minimiser.
@@ -32,6 +36,9 @@ SEED_WORDS = 3
 #: Text that one slice of the input, and roughly one bucket, holds.
 SLICE_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20
+#: Share of the documents in which frequent minimisers are looked for, and how many are dealt out at most.
+SAMPLE = 0.005
+FREQUENT = 100_000
 
 _PACKED = "bucket int, packed binary, key long, start long, stop long"
 _SPANS = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("stop", pa.int64())])
@@ -66,7 +73,36 @@ def _later(first_hash: np.ndarray, second_hash: np.ndarray, key: np.ndarray, pla
     return order[(key[order] != key[earliest]) | (place[order] != place[earliest])]
 
 
-def _packer(window: int, buckets: int, slice_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _minimisers(window: int, slice_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many windows each minimiser has, by slice."""
+        for part in text_slices(batches, "text", slice_bytes):
+            words = Words(part["text"])
+            at = np.flatnonzero(words.whole(window))
+            low, windows = np.unique(_lowest(words.runs(SEED_WORDS), window - SEED_WORDS + 1)[at] if len(at) else at, return_counts=True)
+            yield pa.record_batch([pa.array(low.astype(np.uint64).view(np.int64)), pa.array(windows, pa.int64())], names=["minimiser", "windows"])
+
+    return count
+
+
+def frequent_minimisers(texts: DataFrame, window: int, buckets: int, slice_bytes: int = SLICE_BYTES, sample: float = SAMPLE) -> np.ndarray:
+    """Minimisers of more windows than a bucket should hold, sorted; at most ``FREQUENT``, the most frequent ones."""
+    if buckets == 1:
+        return np.empty(0, np.uint64)
+    counted = texts.sample(sample, seed=1).mapInArrow(_minimisers(window, slice_bytes), "minimiser long, windows long")
+    seen = stored(counted.groupBy("minimiser").agg(F.sum("windows").alias("windows")))
+    total = seen.agg(F.sum("windows")).first()[0] or 0
+    most = seen.where(F.col("windows") > max(1, total // buckets)).orderBy(F.col("windows").desc(), "minimiser").limit(FREQUENT)
+    return np.sort(np.array([row["minimiser"] for row in most.collect()], np.int64).view(np.uint64))
+
+
+def _blobs(bucket: np.ndarray, blob: Callable[[int, int], bytes]) -> tuple[np.ndarray, list[bytes]]:
+    """The buckets in a sorted array, and what ``blob`` makes of each one's range."""
+    edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True]) if len(bucket) else np.zeros(1, np.int64)
+    return bucket[edges[:-1]], [blob(a, b) for a, b in zip(edges[:-1], edges[1:])]
+
+
+def _packer(window: int, buckets: int, slice_bytes: int, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
         for part in text_slices(batches, "text", slice_bytes):
@@ -78,33 +114,38 @@ def _packer(window: int, buckets: int, slice_bytes: int) -> Callable[[Iterator[p
             keys = part["key"].to_numpy()
             text = np.searchsorted(words.first, at, side="right") - 1
             key, place = keys[text], at - words.first[text]
-            repeated = _later(words.runs(window)[at], words.runs(window, 1)[at], key, place)
+            first_hash, second_hash = words.runs(window)[at], words.runs(window, 1)[at]
+            repeated = _later(first_hash, second_hash, key, place)
             repeated = repeated[np.lexsort((place[repeated], key[repeated]))]
             span_key, start, stop = _spans(key[repeated], place[repeated], window)
             travels = np.ones(len(at), dtype=bool)
             travels[repeated] = False
-            at, key, place = at[travels], key[travels], place[travels]
-
             low = _lowest(words.runs(SEED_WORDS), window - SEED_WORDS + 1)[at]
+            alone = travels & np.isin(low, frequent)
+            travels &= ~alone
+
+            # Windows of frequent minimisers: a negative count, then both hashes, keys and places.
+            own = (first_hash[alone] % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(own, kind="stable")
+            columns = [x[alone][order] for x in (first_hash, second_hash, key, place)]
+            own, prints = _blobs(own[order], lambda a, b: squeeze(b"".join([np.int64(a - b).tobytes(), *[x[a:b].tobytes() for x in columns]])))
+
+            at, key, place, low = at[travels], key[travels], place[travels], low[travels]
             new = np.flatnonzero(np.r_[True, (at[1:] != at[:-1] + 1) | (low[1:] != low[:-1])][: len(at)])
             last = np.r_[new[1:], len(at)] - 1
             begin, end = words.starts[at[new]], words.ends[at[last[: len(new)]] + window - 1]
             bucket = (low[new] % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
-            begin, end, key, place, bucket = begin[order], end[order], key[new][order], place[new][order], bucket[order]
+            begin, end, key, place = begin[order], end[order], key[new][order], place[new][order]
             data = words.data.tobytes()
-            edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True][: len(bucket) + 1]) if len(bucket) else [0]
-            packed = [
-                squeeze(b"".join([
-                    np.int64(b - a).tobytes(), key[a:b].tobytes(), place[a:b].tobytes(), (end[a:b] - begin[a:b]).tobytes(),
-                    *[data[x:y] for x, y in zip(begin[a:b].tolist(), end[a:b].tolist())],
-                ]))
-                for a, b in zip(edges[:-1], edges[1:])
-            ]
-            n, m = len(packed), len(span_key)
+            bucket, packed = _blobs(bucket[order], lambda a, b: squeeze(b"".join([
+                np.int64(b - a).tobytes(), key[a:b].tobytes(), place[a:b].tobytes(), (end[a:b] - begin[a:b]).tobytes(),
+                *[data[x:y] for x, y in zip(begin[a:b].tolist(), end[a:b].tolist())],
+            ])))
+            n, m = len(packed) + len(prints), len(span_key)
             yield pa.record_batch([
-                pa.array(np.r_[bucket[edges[:-1]] if n else np.empty(0, np.int32), (span_key % buckets).astype(np.int32)]),
-                pa.array(packed + [None] * m, pa.binary()),
+                pa.array(np.r_[bucket, own, (span_key % buckets).astype(np.int32)]),
+                pa.array(packed + prints + [None] * m, pa.binary()),
                 *[pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(x, pa.int64())]) for x in (span_key, start, stop)],
             ], names=["bucket", "packed", "key", "start", "stop"])
 
@@ -119,6 +160,10 @@ def _marker(window: int) -> Callable[[pa.Table], pa.Table]:
         for packed in bucket["packed"].drop_null():
             raw = open_up(packed.as_py())
             n = int(np.frombuffer(raw, np.int64, 1)[0])
+            if n < 0:
+                hashes, rows = np.frombuffer(raw, np.uint64, -2 * n, 8).reshape(2, -n), np.frombuffer(raw, np.int64, -2 * n, 8 - 16 * n).reshape(2, -n)
+                found.append((*hashes, *rows))
+                continue
             key, place, size = np.frombuffer(raw, np.int64, 3 * n, 8).reshape(3, n)
             bounds = np.r_[0, np.cumsum(size)]
             text = pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(bounds), pa.py_buffer(raw)[8 + 24 * n:]])
@@ -157,15 +202,16 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET_BYTES,
-                             slice_bytes: int = SLICE_BYTES) -> DataFrame:
+                             slice_bytes: int = SLICE_BYTES, sample: float = SAMPLE) -> DataFrame:
     """Each document with its words outside repeated windows, joined by single spaces, as
     ``text``, and the numbers of words read (``n_words``) and removed (``n_removed``)."""
     texts = keyed_texts(docs)
     # Windows overlap, so the packed strings are about three times as long as the texts.
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + 3 * size // bucket_bytes
+    frequent = frequent_minimisers(texts, window, buckets, slice_bytes, sample)
     spans = (
-        texts.mapInArrow(_packer(window, buckets, slice_bytes), _PACKED)
+        texts.mapInArrow(_packer(window, buckets, slice_bytes, frequent), _PACKED)
         .groupBy("bucket").applyInArrow(_marker(window), "key long, start long, stop long")
         .groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from soundcheck.llm import exact_dedup, jaccard_join, substring_dedup
 from soundcheck.llm.components import components
+from soundcheck.llm.shared import keyed_texts
 from tests.llm.odd import documents, empty
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -58,6 +61,27 @@ def test_repeated_passages_are_removed_but_for_the_first(spark, slice_bytes, buc
     assert {tuple(r) for r in repeated} == {tuple(r) for r in result}
 
 
+def test_windows_of_a_phrase_in_every_document_share_no_bucket(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(80):  # the phrase stands within 20 words of every word
+        words = rng.choices([f"w{x}" for x in range(300)], k=60)
+        for at in (5, 20, 35, 50):
+            words[at: at + 3] = ["as", "we", "know"]
+        rows.append((i, " ".join(words) if i % 5 else rows[i - 3][1] if i else "short"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    texts = keyed_texts(docs)
+    frequent = substring_dedup.frequent_minimisers(texts, 20, 40, 2000, sample=1.0)
+    assert len(frequent)
+    packed = texts.mapInArrow(substring_dedup._packer(20, 40, 2000, frequent), substring_dedup._PACKED)
+    together = texts.mapInArrow(substring_dedup._packer(20, 40, 2000, frequent[:0]), substring_dedup._PACKED)
+    largest = [df.where("packed is not null").groupBy("bucket").agg(F.sum(F.length("packed")).alias("n")).agg(F.max("n") / F.sum("n")).first()[0]
+               for df in (packed, together)]
+    assert largest[0] < 0.5 * largest[1]
+    result = substring_dedup.remove_repeated_passages(docs, 20, 2000, 2000, sample=1.0).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in result} == passages(rows, 20)
+
+
 def alike(rows, n, likeness):
     sets = {}
     for i, text in rows:
