@@ -1,19 +1,21 @@
 """Extracting the main text of web pages with a graphical model over the page's tree.
 
 Every element either belongs to the main text or does not.  Its tag (inline elements aside), the
-words of its class, id and role, and whether it consists of links speak for one or the other, and so does its
-parent: a potential connects each element with its parent.  On a tree, sum-product message
+words of its class, id and role, the same of what it stands in, how much text it has, and whether it consists of
+links speak for one or the other, and so does its parent: a potential connects each element with its parent.  On a tree, sum-product message
 passing, once up and once down, gives each element's exact probability given the whole page.
 Training counts these features and parent-child pairs in labelled pages.
 
 Text of elements more likely main than not is kept, in page order.  Character references are
 decoded, white space inside a block becomes one space, and blocks are joined by line breaks.
-Scripts, styles and the page's head have no text.  Null and empty pages give an empty text.
+Scripts, styles and the page's head have no text.  Tags are read as browsers do, stray quotes and missing ends
+included, in time proportional to the page.  Null and empty pages give an empty text.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -22,10 +24,13 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from soundcheck.llm.labelled_pages import PAGES
+from soundcheck.llm.labelled_pages import PAGES, composed_pages
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+#: Where markup begins; other "<" are text.
+_BEGIN = re.compile(r"<(?=[A-Za-z!?]|/[A-Za-z!?])|</>")
+#: An attribute: a name, perhaps with a value, which may stand in quotes right after the "=" only.
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+""")
+_TAG = re.compile(rf"<(/?+)([A-Za-z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE.pattern.replace('(', '(?:', 1).replace('("', '(?:"')})*+)>")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements without an end tag.
@@ -35,6 +40,8 @@ SILENT = {"head", "script", "style", "template", "noscript", "svg", "iframe", "o
 #: Elements inside a line of text; all others start and end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Letters from which on an element's own text counts as a line, and as a paragraph.
+LINE, PARAGRAPH = 30, 100
 #: Elements that a new element of the listed kinds ends.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
@@ -54,16 +61,32 @@ def parse(source: str) -> Page:
     """Read the page's elements and text; missing and surplus end tags are tolerated."""
     page = Page([-1], [[]])
     open_ones, block = [("", 0)], []
-    size, linked = [0], [0]
+    size, linked, own, holder = [0], [0], [0], [0]
+    is_open, endless, given = Counter(), set(), []
     at, links = 0, 0
 
+    def element(tag: str, features: list[str]) -> int:
+        number, parent = len(page.parent), open_ones[-1][1]
+        page.parent.append(parent)
+        page.features.append(features)
+        for counts in (size, linked, own):
+            counts.append(0)
+        holder.append(holder[parent] if tag in INLINE and parent else number)
+        if given:
+            page.marks[number] = given[-1]
+        return number
+
     def text(piece: str) -> None:
         if piece:
-            element = open_ones[-1][1]
-            block.append((element, html.unescape(piece)))
-            if not piece.isspace():
-                size[element] += len(piece)
-                linked[element] += len(piece) * (links > 0)
+            if piece.isspace():
+                block.append((open_ones[-1][1], piece))
+                return
+            # Text outside of all elements gets one of its own, as the whole page is no main text.
+            at = open_ones[-1][1] or element("", ["<p>"])
+            block.append((at, html.unescape(piece)))
+            size[at] += len(piece)
+            linked[at] += len(piece) * (links > 0)
+            own[holder[at]] += len(piece)
 
     def end_block() -> None:
         nonlocal block
@@ -74,29 +97,43 @@ def parse(source: str) -> Page:
     def close(count: int) -> None:
         nonlocal links
         for _ in range(count):
-            tag, element = open_ones.pop()
+            tag, number = open_ones.pop()
+            is_open[tag] -= 1
             links -= tag == "a"
-            size[page.parent[element]] += size[element]
-            linked[page.parent[element]] += linked[element]
-
-    while match := _MARKUP.search(source, at):
-        text(source[at: match.start()])
+            size[page.parent[number]] += size[number]
+            linked[page.parent[number]] += linked[number]
+
+    def after(pattern: str, begin: int, inclusive: bool = True) -> int | None:
+        """The place after (or of) the next match; what is missing once is not looked for again."""
+        found = None if pattern in endless else re.compile(pattern, re.I).search(source, begin)
+        if found is None:
+            endless.add(pattern)
+            return None
+        return found.end() if inclusive else found.start()
+
+    while begin := _BEGIN.search(source, at):
+        text(source[at: begin.start()])
+        match = _TAG.match(source, begin.start())
+        if match is None:
+            is_tag = source[begin.end(): begin.end() + 2].lstrip("/")[:1].isalpha()
+            end = None if is_tag else after("-->" if source.startswith("<!--", begin.start()) else ">", begin.start())
+            at = len(source) if end is None else end  # what never ends takes the rest of the page
+            continue
         at = match.end()
-        closing, tag, rest = match[1], match[2], match[3]
-        if tag is None:
+        closing, tag, rest = match[1], match[2].lower(), match[3]
+        if tag == "x-main":
+            given = [] if closing else [1]
             continue
-        tag = tag.lower()
         if tag not in INLINE:
             end_block()
         if closing:
-            depth = next((d for d in range(len(open_ones) - 1, 0, -1) if open_ones[d][0] == tag), 0)
-            if depth:
-                close(len(open_ones) - depth)
+            if is_open[tag]:
+                close(1 + next(i for i, (name, _) in enumerate(reversed(open_ones)) if name == tag))
             continue
         if tag in SILENT:
-            end = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
-            body = re.compile(r"<body\b", re.I).search(source, at) if tag == "head" else None
-            at = body.start() if body and (not end or body.start() < end.start()) else end.end() if end else at if tag == "head" else len(source)
+            end = after(rf"</{tag}\s*>", at)
+            body = after(r"<body\b", at, inclusive=False) if tag == "head" else None
+            at = body if body is not None and (end is None or body < end) else end if end is not None else at if tag == "head" else len(source)
             continue
         if tag == "br":
             block.append((open_ones[-1][1], " "))
@@ -106,27 +143,29 @@ def parse(source: str) -> Page:
             if tag in CLOSED_BY.get(open_ones[depth][0], ()) or open_ones[depth][0] == "p" and tag not in INLINE:
                 close(len(open_ones) - depth)
                 break
-            if open_ones[depth][0] not in INLINE and open_ones[depth][0] != "p":
+            if tag in INLINE or open_ones[depth][0] not in INLINE and open_ones[depth][0] != "p":
                 break
-        element = len(page.parent)
-        page.parent.append(open_ones[-1][1])
         features = [] if tag in INLINE else [f"<{tag}>"]
+        number = element(tag, features)
         for name, value in _ATTRIBUTE.findall(rest) if "=" in rest else ():
             if name.lower() in ("class", "id", "role"):
                 features += {word.lower() for word in _TOKEN.findall(value)}
-            elif name == "data-main":
-                page.marks[element] = int(value.strip("\"'"))
-        page.features.append(features)
-        size.append(0)
-        linked.append(0)
+            elif name == "data-main" and value.strip("\"'") in ("0", "1"):
+                page.marks[number] = int(value.strip("\"'"))
         links += tag == "a"
-        open_ones.append((tag, element))
+        is_open[tag] += 1
+        open_ones.append((tag, number))
     text(source[at:])
     end_block()
     close(len(open_ones) - 1)
-    for element, features in enumerate(page.features):
-        if features and features[0][0] == "<" and linked[element] * 2 > size[element]:
-            features.append("mostly links")
+    named = [tuple(features) for features in page.features]
+    for number, features in enumerate(page.features):
+        if features and features[0][0] == "<":
+            features += [f"in {name}" for name in named[holder[page.parent[number]]]]
+            if linked[number] * 2 > size[number]:
+                features.append("mostly links")
+            elif own[number]:
+                features.append("paragraph" if own[number] >= PARAGRAPH else "line" if own[number] >= LINE else "few words")
     return page
 
 
@@ -170,9 +209,13 @@ class TreeModel:
         return result
 
 
-def train(labelled: list[str], smoothing: float = 0.2) -> TreeModel:
-    """Count features and parent-child pairs in pages marked with ``data-main``."""
-    seen, total, pairs = (Counter(), Counter()), [0, 0], [[1.0, 1.0], [1.0, 1.0]]
+def train(labelled: list[str], smoothing: float = 0.2, rounds: int = 60, rate: float = 0.1) -> TreeModel:
+    """Learn from pages marked with ``data-main``.
+
+    Counts of features and parent-child pairs make the first model.  Then the evidence is adjusted until
+    the model's own marginals agree with the marks (the gradient of their likelihood).
+    """
+    seen, total, pairs, pages = (Counter(), Counter()), [0, 0], [[1.0, 1.0], [1.0, 1.0]], []
     for source in labelled:
         page = parse(source)
         labels = [0]
@@ -181,11 +224,21 @@ def train(labelled: list[str], smoothing: float = 0.2) -> TreeModel:
             pairs[labels[page.parent[element]]][labels[element]] += 1
             seen[labels[element]].update(page.features[element])
             total[labels[element]] += 1
+        pages.append((page, labels))
     evidence = {
         feature: ((seen[1][feature] + smoothing) / (total[1] + 2 * smoothing)) / ((seen[0][feature] + smoothing) / (total[0] + 2 * smoothing))
         for feature in seen[0] | seen[1]
     }
-    return TreeModel(evidence, tuple(tuple(x / sum(row) for x in row) for row in pairs))
+    model = TreeModel(evidence, tuple(tuple(x / sum(row) for x in row) for row in pairs))
+    for _ in range(rounds):
+        pull: Counter = Counter()
+        for page, labels in pages:
+            for features, label, chance in zip(page.features, labels, model.marginals(page)):
+                for feature in features:
+                    pull[feature] += label - chance
+        for feature, difference in pull.items():
+            evidence[feature] *= math.exp(rate * max(-5.0, min(5.0, difference)))
+    return model
 
 
 def main_text(source: str, model: TreeModel) -> str:
@@ -205,10 +258,13 @@ def _extractor(model: TreeModel) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return extract
 
 
-def extract_main_text(pages: DataFrame, labelled: list[str] = PAGES) -> DataFrame:
-    """``page_id``, ``url``, main ``text`` and its length ``n_chars`` for every page."""
+def extract_main_text(pages: DataFrame, labelled: list[str] | None = None) -> DataFrame:
+    """``page_id``, ``url``, main ``text`` and its length ``n_chars`` for every page.
+
+    ``labelled`` pages (see ``labelled_pages``) replace those that the model otherwise learns from.
+    """
     columns = pages.select(pages["page_id"].cast("long"), "url", "html")
-    return columns.mapInArrow(_extractor(train(labelled)), "page_id long, url string, text string, n_chars long")
+    return columns.mapInArrow(_extractor(train(labelled or [*PAGES, *composed_pages()])), "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

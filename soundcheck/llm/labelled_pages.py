@@ -1,7 +1,8 @@
 """Web pages written for training the page model, with their main text marked.
 
 ``data-main="1"`` marks an element whose text belongs to the article, ``data-main="0"`` one whose
-text does not; the elements inside follow it unless they are marked themselves.
+text does not; the elements inside follow it unless they are marked themselves.  ``<x-main>`` only carries a
+mark to the elements inside it and is no element of the page.
 """
 
 PAGES = [
@@ -32,3 +33,43 @@ PAGES = [
     <section class="comments discussion" data-main="0"><h2>Responses</h2><article class="comment"><p>First!</p></article></section><div class="notice alert warning"><p>Maintenance tonight.</p></div>
     <div class="footer legal copyright"><p>All rights reserved.</p></div></body></html>""",
 ]
+
+SHORT = "A few words"
+LINE = "One line of text, as it stands in lists and captions."
+LONG = ("This sentence is part of a text that people came to read, so it goes on for a while. Another one follows it, "
+        "with a thought of its own, and then the paragraph comes to its end.")
+LINKS = "<a>Home</a> <a>About us</a> <a>Contact</a>"
+
+#: What stands before, in and after the main text of the composed pages.  Many say nothing by their names.
+BEFORE = [
+    "", f"<nav><ul><li><a>{SHORT}</a></li><li><a>Other</a></li></ul></nav>", f"<div>{LINKS}</div>", f'<header><h1>{SHORT}</h1><p>{SHORT}</p></header>',
+    f'<div class="navbar top">{LINKS}</div>', f'<ul class="menu"><li><a>{SHORT}</a></li><li><a>{SHORT}</a></li></ul>', f'<div id="header"><h2><a>{SHORT}</a></h2></div>',
+    f'<div class="cookie-consent notice"><p>{LONG}</p><button>Accept</button></div>', f"<table><tr><td>{LINKS}</td></tr></table>",
+    f"<header>{LINKS}</header><nav>{LINKS}</nav>", f'<div class="ad"><p>{LINE}</p></div>',
+]
+MAIN = [
+    f"<article><h1>{SHORT}</h1><p>{LONG}</p><p>{LONG}</p></article>", f"<main><h1>{SHORT}</h1><p>{LINE}</p><p>{LONG}</p></main>",
+    f"<div><p>{LONG}</p><p>{LONG}</p><p>{LINE}</p></div>", f"<div><p>{LINE}</p></div>", f"<p>{LINE}</p><p>{LONG}</p>", f"<h1>{SHORT}</h1><p>{LONG}</p><p>{SHORT}</p>",
+    f"<p>{SHORT}</p>", f'<div class="col-md-8"><h1>{SHORT}</h1><p>{LONG}</p><p>{LINE}</p></div>', f'<div class="content"><h2>{SHORT}</h2><p>{LONG}</p><ul><li>{LINE}</li><li>{SHORT}</li></ul></div>',
+    f"<div><h1>{SHORT}</h1><div>{LONG}<br><br>{LONG}</div></div>", f"<section><h2>{SHORT}</h2><p>{LONG}</p><blockquote><p>{LINE}</p></blockquote></section>",
+    f"<table><tr><td><h1>{SHORT}</h1><p>{LONG}</p><p>{LONG}</p></td></tr></table>", f'<div id="post"><h1>{SHORT}</h1><p>{LONG}</p><pre><code>{LINE}</code></pre><h2>{SHORT}</h2><p>{LINE}</p></div>',
+    f"<div><span>{LONG}</span></div><div><span>{LINE}</span></div>", f"<article><header><h1>{SHORT}</h1></header><p>{LINE}</p><figure><img><figcaption>{LINE}</figcaption></figure><p>{LONG}</p></article>",
+    f"<h1>{SHORT}</h1><table><tr><th>{SHORT}</th><td>{LINE}</td></tr><tr><th>{SHORT}</th><td>{SHORT}</td></tr></table><p>{LONG}</p>",
+]
+AFTER = [
+    "", f"<footer><p>{SHORT}</p></footer>", f'<div class="footer">{SHORT} {LINKS}</div>', f'<div class="comments"><h3>{SHORT}</h3><div class="comment"><p>{LONG}</p></div><div class="comment"><p>{LINE}</p></div></div>',
+    f'<aside><h3>{SHORT}</h3><ul><li><a>{SHORT}</a></li></ul><p>{LINE}</p></aside>', f"<div>{LINKS}</div>", f"<form><p>{LINE}</p><label>{SHORT}</label><button>Send</button></form>",
+    f'<div class="sidebar"><p>{LINE}</p>{LINKS}</div><footer>{SHORT}</footer>', f'<div class="advert"><p>{LINE}</p></div><footer><p>{LINE}</p></footer>',
+    f'<section id="comments"><p>{LONG}</p><p>{LONG}</p></section><footer>{LINKS}</footer>', f'<div class="related"><h3>{SHORT}</h3><ul><li><a>{LINE}</a></li><li><a>{LINE}</a></li></ul></div>',
+]
+AROUND = [("", ""), ('<div class="wrapper">', "</div>"), ('<div class="container"><div class="row">', "</div></div>"), ('<div id="page">', "</div>"), ("<div><div>", "</div></div>")]
+
+
+def composed_pages() -> list[str]:
+    """Pages in which each main text meets all that may stand before and after it, and all that may be around them."""
+    pages = []
+    for i, main in enumerate(MAIN):
+        for j in range(len(BEFORE)):
+            start, end = AROUND[(i + j) % len(AROUND)]
+            pages.append(f'<html><body data-main="0">{start}{BEFORE[j]}<x-main data-main="1">{main}</x-main>{AFTER[(i + 3 * j) % len(AFTER)]}{end}</body></html>')
+    return pages
