@@ -43,12 +43,23 @@ SENTENCES = [
     ("bsd-source", r"(?:1 )?redistributions of source code must retain the above copyright notice ... following disclaimer"),
     ("bsd-binary", r"(?:2 )?redistributions in binary form must reproduce the above copyright notice ... with the distribution"),
     ("bsd-names", r"(?:3 )?neither the name of .*? may be used to endorse or promote products derived from this software ... written permission"),
-    ("gpl", r"(?:this (?:work|file|software|project|program|code) is )?(?:released|licen[sc]ed|distributed) under the (?:terms of the )?gnu general public licen[sc]e(?: version| v)? ?([\d ]*)(?:or later)?"),
-    ("lgpl", r"(?:this (?:work|file|software|library|code) is )?(?:released|licen[sc]ed|distributed) under the (?:terms of the )?gnu (?:lesser|library) general public licen[sc]e(?: version| v)? ?([\d ]*)(?:or later)?"),
-    ("agpl", r"(?:this (?:work|file|software|program|code) is )?(?:released|licen[sc]ed|distributed) under the (?:terms of the )?gnu affero general public licen[sc]e(?: version| v)? ?([\d ]*)(?:or later)?"),
-    ("gpl-free", r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version ([\d ]+) of the license or at your option any later version"),
+    ("gpl-later", r"(?:this (?:work|file|software|project|program|library|code) is )?(?:released|licen[sc]ed|distributed|available) under (?:the )?(?:terms of the )?(?:gnu general public licen[sc]e|(?:gnu )?gpl)(?: version| v)? ?([\d ]+)or (?:any )?later(?: version)?"),
+    ("lgpl-later", r"(?:this (?:work|file|software|project|program|library|code) is )?(?:released|licen[sc]ed|distributed|available) under (?:the )?(?:terms of the )?(?:gnu (?:lesser|library) general public licen[sc]e|(?:gnu )?lgpl)(?: version| v)? ?([\d ]+)or (?:any )?later(?: version)?"),
+    ("agpl-later", r"(?:this (?:work|file|software|project|program|library|code) is )?(?:released|licen[sc]ed|distributed|available) under (?:the )?(?:terms of the )?(?:gnu affero general public licen[sc]e|(?:gnu )?agpl)(?: version| v)? ?([\d ]+)or (?:any )?later(?: version)?"),
+    ("gpl", r"(?:this (?:work|file|software|project|program|library|code) is )?(?:released|licen[sc]ed|distributed|available) under (?:the )?(?:terms of the )?(?:gnu general public licen[sc]e|(?:gnu )?gpl)(?: version| v)? ?([\d ]*)"),
+    ("lgpl", r"(?:this (?:work|file|software|project|program|library|code) is )?(?:released|licen[sc]ed|distributed|available) under (?:the )?(?:terms of the )?(?:gnu (?:lesser|library) general public licen[sc]e|(?:gnu )?lgpl)(?: version| v)? ?([\d ]*)"),
+    ("agpl", r"(?:this (?:work|file|software|project|program|library|code) is )?(?:released|licen[sc]ed|distributed|available) under (?:the )?(?:terms of the )?(?:gnu affero general public licen[sc]e|(?:gnu )?agpl)(?: version| v)? ?([\d ]*)"),
+    ("gpl-free", r"this (?:program|library|file|software) is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version ([\d ]+) of the license or at your option any later version"),
+    ("lgpl-free", r"this (?:program|library|file|software) is free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license as published by the free software foundation either version ([\d ]+) of the license or at your option any later version"),
+    ("agpl-free", r"this (?:program|library|file|software) is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version ([\d ]+) of the license or at your option any later version"),
     ("mpl", r"this source code form is subject to the terms of the mozilla public license v(?:ersion)? ?([\d ]+)"),
     ("cc", r"(?:this (?:work|file|text|article|content) is )?(?:released|licen[sc]ed|available) under (?:a |the )?(?:cc|creative commons) ((?:by|nc|nd|sa|zero|0)(?: (?:nc|nd|sa))* ?[\d ]*)(?:licen[sc]e)?"),
+    ("unlicense", r"this is free and unencumbered software released into the public domain"),
+    ("boost", r"(?:use modification and distribution (?:are|is) subject to|(?:released|licen[sc]ed|distributed) under) the boost software licen[sc]e(?: version)? ([\d ]+)"),
+    ("boost-grant", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license ... all subject to the following"),
+    ("eclipse", r"(?:this program and the accompanying materials are made )?(?:available|licen[sc]ed|distributed) under (?:the )?(?:terms of the )?eclipse public licen[sc]e(?: version| v)? ?([\d ]+)(?: ?which accompanies this distribution)?"),
+    ("zlib-as-is", r"this software is provided as is without any express or implied warranty"),
+    ("zlib-grant", r"permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely ... restrictions"),
     ("public-domain", r"this (?:work|file|software|text) is (?:released into|in) the public domain"),
     ("spdx", r"spdx license identifier ([^\n]+)"),
     ("reserved", r"all rights reserved"),
@@ -69,11 +80,22 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("BSD-{}-Clause", ["bsd"]),
     ("GPL-{}-or-later", ["gpl-free"]),
+    ("LGPL-{}-or-later", ["lgpl-free"]),
+    ("AGPL-{}-or-later", ["agpl-free"]),
+    ("GPL-{}-or-later", ["gpl-later"]),
+    ("LGPL-{}-or-later", ["lgpl-later"]),
+    ("AGPL-{}-or-later", ["agpl-later"]),
     ("GPL-{}", ["gpl"]),
     ("LGPL-{}", ["lgpl"]),
     ("AGPL-{}", ["agpl"]),
     ("MPL-{}", ["mpl"]),
     ("CC-{}", ["cc"]),
+    ("Unlicense", ["unlicense"]),
+    ("BSL-{}", ["boost"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("EPL-{}", ["eclipse"]),
+    ("Zlib", ["zlib-as-is", "zlib-grant"]),
+    ("Zlib", ["zlib-grant"]),
     ("Public-Domain", ["public-domain"]),
     ("{}", ["spdx"]),
     ("All-Rights-Reserved", ["reserved"]),
@@ -92,7 +114,7 @@ _PARAGRAPH = re.compile(r"\n(?:[^\w\n]*\n)+")
 _BREAK = re.compile(r"(?<=[.;!?])\s+|\n")
 _STOP = re.compile(r"[.;!?]\s+(?=\S)")
 _OTHER = re.compile(r"[\W_]+")
-_HINT = re.compile(r"licen[sc]|permi|redistrib|copyright|public\W+domain|rights\W+reserved|provided\W+as\W+is|warrant|neither\W+the\W+name|free\W+software", re.I)
+_HINT = re.compile(r"licen[sc]|permi|redistrib|copyright|public\W+domain|rights\W+reserved|provided\W+as\W+is|warrant|neither\W+the\W+name|free\W+software|\bcc\W+(?:by|0|zero)|creative\W+commons|\bl?a?gpl", re.I)
 
 
 def normalised(sentence: str) -> str:
