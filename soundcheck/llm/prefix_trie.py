@@ -4,10 +4,12 @@ Conversations that begin with the same turns share the nodes of these turns, fro
 turns on.  Training on the tree instead of on each conversation computes shared turns only once.
 
 The tree is found by truncation peeling.  Start at the greatest depth with the conversations that
-end there.  Strip the last turn of every node, add the conversations that end one level higher, and
+end there.  Strip the last turns of every node, add the conversations that end there, and
 group what has become equal: these are the nodes of that level, and their figures are sums over
-the rows that met.  So each level costs one grouping of what is left, in which a node that very many
-conversations share is summed before it travels.  Levels are written one after the other.
+the rows that met.  In sorted order, neighbouring conversations show at which depths any nodes can meet;
+turns down to the next such depth are stripped at once, and the nodes passed have the same
+conversations as the one they were stripped from.  So a long conversation costs no more levels than a short one.
+Each level is one grouping, in which a node that very many conversations share is summed before it travels.
 
 Conversations are paths of fixed-size turn names (a digest of role and text, and the text's number of
 words), so stripping a turn shortens the path.  Turns are ordered by ``turn``, null first, repeated
@@ -17,10 +19,11 @@ numbers by content.  Null roles and texts count as empty; rows without ``conv_id
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundcheck.llm.shared import new_folder, stored
@@ -30,7 +33,10 @@ TURN = 20
 #: Ids in one piece of a long list of conversations.
 PIECE_IDS = 2_000
 
-_NODE = "path binary, conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, ends_sha256 string"
+#: A node and those above it, to before depth ``next``, where others join.  ``before`` and ``after``: turns in common with the
+#: conversations that come before and after those of the node.
+_BRANCH = ("path binary, depth int, conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, "
+           "ends_sha256 string, before int, after int, next int")
 
 
 def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
@@ -84,7 +90,7 @@ def _ended(rows: list[tuple[bytes, int, int, str]]) -> pa.RecordBatch:
 
 
 def ended_together(paths: DataFrame) -> DataFrame:
-    """Each distinct path with its ``depth``, how many conversations it has, the smallest of them, and the
+    """Each distinct path, how many conversations it has, the smallest of them, and the
     digest of all their ids, ascending and joined by commas.
 
     A list may be long, so its pieces are made in parallel and only digested one after the other.
@@ -97,26 +103,82 @@ def ended_together(paths: DataFrame) -> DataFrame:
         pieces.repartition("path").sortWithinPartitions("path", "conv_id")
         .mapInArrow(_merged, "path binary, conv_id long, n_convs long, ends_sha256 string")
     )
-    return merged.withColumn("depth", (F.octet_length("path") / TURN).cast("int"))
+    return merged
 
 
-def _last_words(path: Column) -> Column:
-    return F.coalesce(F.conv(F.hex(F.substring(path, -4, 4)), 16, 10).cast("long"), F.lit(0))
+def _in_common(one: bytes | None, two: bytes | None) -> int:
+    """Turns that two paths begin with alike; -1 if one is missing."""
+    if one is None or two is None:
+        return -1
+    size = min(len(one), len(two))
+    different = np.flatnonzero(np.frombuffer(one, np.uint8, size) != np.frombuffer(two, np.uint8, size)) if one[:size] != two[:size] else [size]
+    return int(different[0]) // TURN
 
 
-def _level(below: DataFrame | None, ended: DataFrame, depth: int) -> DataFrame:
-    """The nodes at ``depth``: conversations that end there, and the nodes ``below`` without their last turn."""
-    new = ended.where(F.col("depth") == depth).select(
-        "path", "conv_id", "n_convs", F.lit(0).alias("n_children"), F.lit(0).alias("n_leaves"), F.lit(0).alias("saved_tokens"), "ends_sha256")
-    if below is not None:
-        new = new.union(below.select(
-            F.expr(f"substring(path, 1, {depth * TURN})"), "conv_id", "n_convs", F.lit(1), "n_leaves", "saved_tokens", F.lit(None).cast("string")))
-    met = new.groupBy("path").agg(
-        F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"), F.sum("n_children").alias("n_children"),
-        F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens"), F.max("ends_sha256").alias("ends_sha256"))
-    return met.select(
-        "path", "conv_id", "n_convs", "n_children", F.greatest("n_leaves", F.lit(1)).alias("n_leaves"),
-        (F.col("saved_tokens") + (F.col("n_convs") - 1) * _last_words(F.col("path"))).alias("saved_tokens"), "ends_sha256")
+def _with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``before`` and ``after`` of sorted paths; null at either end of the partition."""
+    waiting, last = None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        paths = batch["path"].to_pylist()
+        between = [_in_common(a, b) for a, b in zip(paths, paths[1:])]
+        first = None if waiting is None else _in_common(last, paths[0])
+        if waiting is not None:
+            yield _ends(waiting, first)
+        waiting, last = (batch, [first, *between]), paths[-1]
+    if waiting is not None:
+        yield _ends(waiting, None)
+
+
+def _ends(waiting: tuple[pa.RecordBatch, list[int | None]], after: int | None) -> pa.RecordBatch:
+    batch, before = waiting
+    return pa.record_batch([*batch.columns, pa.array(before, pa.int32()), pa.array([*before[1:], after], pa.int32())],
+                           names=[*batch.schema.names, "before", "after"])
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first and last rows of partitions, completed from the partitions next to them."""
+    for batch in batches:
+        columns = {name: batch[name].to_pylist() for name in ("path", "before", "after", "previous", "following")}
+        for side, other in (("before", "previous"), ("after", "following")):
+            columns[side] = [_in_common(path, near) if known is None else known for known, path, near in zip(columns[side], columns["path"], columns[other])]
+        kept = batch.schema.names[:-4]
+        yield pa.record_batch([*[batch[c] for c in kept], *[pa.array(columns[c], pa.int32()) for c in ("before", "after")]], names=[*kept, "before", "after"])
+
+
+def branches(ended: DataFrame) -> DataFrame:
+    """Every distinct path as the end of a branch, up to the depth where it meets others."""
+    known = "path binary, conv_id long, n_convs long, ends_sha256 string, before int, after int"
+    near = stored(ended.repartitionByRange("path").sortWithinPartitions("path").mapInArrow(_with_neighbours, known))
+    at_edge = F.col("before").isNull() | F.col("after").isNull()
+    in_order = Window.orderBy("path")  # two rows for each partition
+    edges = near.where(at_edge).select("*", F.lag("path").over(in_order).alias("previous"), F.lead("path").over(in_order).alias("following"))
+    whole = near.where(~at_edge).union(edges.mapInArrow(_joined, known))
+    return whole.withColumn("depth", (F.octet_length("path") / TURN).cast("int")).select(
+        "path", "depth", "conv_id", "n_convs", F.lit(0).cast("long").alias("n_children"),
+        F.lit(1).cast("long").alias("n_leaves"), _saved(F.greatest("depth", F.lit(1)), F.col("depth")).alias("saved_tokens"), "ends_sha256", "before", "after",
+        F.greatest("before", "after").alias("next"))
+
+
+def _saved(first: Column, last: Column) -> Column:
+    """Words saved by sharing the turns from ``first`` to ``last`` of a branch."""
+    words = F.aggregate(F.sequence(first, last), F.lit(0).cast("long"), lambda total, turn: total + F.conv(
+        F.hex(F.substring(F.col("path"), turn * TURN - 3, F.lit(4))), 16, 10).cast("long"))
+    return F.when((F.col("n_convs") > 1) & (last >= first), (F.col("n_convs") - 1) * words).otherwise(0)
+
+
+def _level(arriving: DataFrame, depth: int) -> DataFrame:
+    """The nodes at ``depth``, from the branches that end there or come down to it."""
+    child = F.col("depth") > depth
+    met = arriving.withColumn("saved_tokens", F.col("saved_tokens") + _saved(F.lit(depth + 1), F.col("depth") - 1)).groupBy(
+        F.substring(F.col("path"), F.lit(1), F.lit(depth * TURN)).alias("path")).agg(
+        F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"), F.count_if(child).alias("n_children"),
+        F.sum(F.when(child, F.col("n_leaves"))).alias("n_leaves"), F.sum(F.when(child, F.col("saved_tokens"))).alias("saved_tokens"),
+        F.max(F.when(~child, F.col("ends_sha256"))).alias("ends_sha256"), F.min("before").alias("before"), F.min("after").alias("after"))
+    own = _saved(F.lit(depth), F.lit(depth)) if depth else F.lit(0)
+    return met.select("path", F.lit(depth).alias("depth"), "conv_id", "n_convs", "n_children", "n_leaves", (F.col("saved_tokens") + own).alias("saved_tokens"),
+                      "ends_sha256", "before", "after", F.greatest("before", "after").alias("next"))
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
@@ -126,18 +188,26 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
 
     ``conversations`` may list ids without turns, which end at the root.  Without any conversation there is no node.
     """
-    ended = stored(ended_together(conversation_paths(turns, conversations)).repartitionByRange("depth", "path"))
-    deepest = ended.agg(F.max("depth")).first()[0]
-    spark, folder, below = turns.sparkSession, new_folder(turns.sparkSession), None
-    for depth in range(-1 if deepest is None else deepest, -1, -1):
-        level = f"{folder}/depth={depth}"
-        _level(below, ended, depth).write.parquet(level)
-        below = spark.read.schema(_NODE).parquet(level)
-    nodes = spark.createDataFrame([], f"{_NODE}, depth int") if below is None else spark.read.schema(f"{_NODE}, depth int").parquet(folder)
-    own = F.md5("path")
-    parent = F.when(F.col("depth") > 0, F.md5(F.expr(f"substring(path, 1, octet_length(path) - {TURN})")))
-    parents = nodes.where("n_children > 0").select(own.alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    spark, folder = turns.sparkSession, new_folder(turns.sparkSession)
+    branches(ended_together(conversation_paths(turns, conversations))).write.partitionBy("next").parquet(folder)
+    depths = [row["next"] for row in spark.read.schema(_BRANCH).parquet(folder).select("next").distinct().collect()]
+    waiting = set(depths) - {-1}
+    while waiting:
+        depth = max(waiting)
+        arriving = spark.read.schema(_BRANCH).parquet(folder).where(F.col("next") == depth)
+        above = stored(_level(arriving, depth))
+        above.write.mode("append").partitionBy("next").parquet(folder)
+        waiting = waiting - {depth} | {row["next"] for row in above.select("next").distinct().collect()} - {-1}
+    # A path that ends where others go on has become part of the node there.
+    found = spark.read.schema(_BRANCH).parquet(folder).where(F.col("depth") > F.col("next"))
+    parents = found.where("n_children > 0").select(F.md5("path").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    parent = F.when(F.col("next") >= 0, F.md5(F.substring(F.col("path"), F.lit(1), F.col("next") * TURN)))
+    nodes = found.withColumn("parent", parent).join(parents, "parent", "left").withColumn("at", F.explode(F.sequence(F.col("next") + 1, F.col("depth"))))
+    lowest = F.col("at") == F.col("depth")
     nothing = hashlib.sha256(b"").hexdigest()
-    return nodes.withColumn("parent", parent).join(parents, "parent", "left").select(
-        "conv_id", F.col("depth").cast("long"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
-        F.coalesce("ends_sha256", F.lit(nothing)).alias("ends_sha256"))
+    return nodes.select(
+        "conv_id", F.col("at").cast("long").alias("depth"),
+        F.when(F.col("at") == F.col("next") + 1, F.col("parent_conv_id")).otherwise(F.col("conv_id")).alias("parent_conv_id"),
+        "n_convs", F.when(lowest, F.col("n_children")).otherwise(1).alias("n_children"), "n_leaves",
+        (F.col("saved_tokens") + _saved(F.greatest("at", F.lit(1)), F.col("depth") - 1)).alias("saved_tokens"),
+        F.when(lowest & F.col("ends_sha256").isNotNull(), F.col("ends_sha256")).otherwise(nothing).alias("ends_sha256"))

@@ -19,6 +19,8 @@ def test_nodes_of_conversations_that_share_beginnings(spark, monkeypatch):
             said = [("user", "the same for many"), ("assistant", "yes it is")][: rng.randint(1, 2)]
         conversations[conv] = said
     conversations[950] = [("user", "hi")] * 19
+    conversations[951] = conversations[952] = [*conversations[950][:12], *[("assistant", f"turn {i}") for i in range(90)]]
+    conversations[953] = [*conversations[951][:60], ("user", "another end")]
     for conv, said in conversations.items():
         rows += [(conv, turn if turn else None, role or None, text or None, "x", "y") for turn, (role, text) in enumerate(said)]
     monkeypatch.setattr(prefix_trie, "PIECE_IDS", 7)
