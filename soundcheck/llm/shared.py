@@ -56,8 +56,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """The path of an intermediate table that does not exist yet."""
-    return f"{shared_folder(spark)}/soundcheck-llm/{uuid.uuid4().hex}"
+    """The path of an intermediate table that does not exist yet; those of one Spark application share a folder."""
+    return f"{shared_folder(spark)}/soundcheck-llm/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame) -> DataFrame:
