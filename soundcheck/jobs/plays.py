@@ -27,11 +27,12 @@ def repaired_plays(t: Catalog) -> DataFrame:
     """
     codes = t.countries.select(F.col("country_code").alias("_code")).distinct()
     tracks = t.tracks.select(
-        "track_id", F.col("artist_id").alias("_artist"), F.col("genre_id").alias("_genre"), F.col("duration_seconds").alias("_length")
+        "track_id", F.col("artist_id").alias("_artist"), F.col("genre_id").alias("_genre"), F.col("duration_seconds").alias("_length"),
+        F.lit(True).alias("_known"),
     )
-    plays = lookup(t.sessions, tracks, "track_id", ["_artist", "_genre", "_length"])
+    plays = lookup(t.sessions, tracks, "track_id", ["_artist", "_genre", "_length", "_known"])
     plays = plays.join(codes, F.upper(F.trim("country_code")) == F.col("_code"), "left")
-    impossible = F.col("_length").isNotNull() & ((F.col("listen_seconds") < 0) | (F.col("listen_seconds") > F.col("_length")))
+    impossible = F.col("_known").isNotNull() & ((F.col("listen_seconds") < 0) | (F.col("listen_seconds") > F.col("_length")))
     repairs = {
         "country_code": F.coalesce("_code", "country_code"),
         "session_weekday": F.coalesce(weekday_name("listen_start_ts"), "session_weekday"),
