@@ -1,4 +1,4 @@
-"""Jobs over all plays: repair dirty fields, and sum plays up for the dashboard."""
+"""Jobs over all plays: repair dirty fields, sum plays up for the dashboard, and keep monthly listener snapshots."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from soundcheck.jobs.output import output_root, write_table
 from soundcheck.operators.joins import lookup
 from soundcheck.plans.base import cohort_label, partial_measures, report
 from soundcheck.plans.fraud import flag_fraud
+from soundcheck.plans.snapshots import listener_month_snapshot
 from soundcheck.sources.catalog import Catalog
 from soundcheck.sources.schemas import PLAYS
 
@@ -110,3 +111,19 @@ def sessions_repair(spark: SparkSession, root: str, out: str | None = None) -> D
 def play_summary_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the summary of all plays that month, market, genre, tier and fraud figures can be taken from."""
     return write_table(play_summary(spark, root), output_root(spark, root, out), "play_summary")
+
+
+def listener_month_snapshot_build(spark: SparkSession, root: str, out: str | None = None, since: str | None = None) -> DataFrame:
+    """Write the monthly listener snapshots, one folder per month, and return the whole table.
+
+    With ``since`` (``yyyy-MM``), only months from then on are replaced and earlier ones stay as they
+    were written; otherwise all are.
+    """
+    months = listener_month_snapshot(spark, root)
+    if since:
+        months = months.where(F.col("year_month") >= since)
+    path = f"{output_root(spark, root, out)}/listener_month_snapshot"
+    # Rebalancing gives each month few files, and a month too large for one task several.
+    months.hint("rebalance", "year_month").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic" if since else "static").partitionBy("year_month").parquet(path)
+    return spark.read.schema(months.schema).parquet(path).select(months.columns)

@@ -1,4 +1,4 @@
-"""Data quality: orphaned foreign keys and play ids sent more than once."""
+"""Data quality: column profiles, orphaned foreign keys and play ids sent more than once."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from soundcheck.plans.base import report, rows
 from soundcheck.sources.catalog import Catalog
-from soundcheck.sources.schemas import PLAYS
+from soundcheck.sources.schemas import PLAYS, SCHEMAS
 
 # (fact table, key column, dimension table, dimension key) for every checked foreign key.
 FOREIGN_KEYS = (
@@ -92,3 +93,65 @@ DUPLICATE_SESSION_REPORT_SQL = """
 WITH v AS (SELECT session_id, count(*) AS n FROM listening_sessions GROUP BY ALL_COLUMNS_PLACEHOLDER)
 SELECT session_id, sum(n)::BIGINT AS copies, count(*)::BIGINT AS versions FROM v GROUP BY 1 HAVING sum(n) > 1 ORDER BY 1
 """.replace("ALL_COLUMNS_PLACEHOLDER", ", ".join(f.name for f in PLAYS.fields))
+
+
+def _column_figures(name: str, df: DataFrame) -> DataFrame:
+    """One row per column of ``df`` with the figures that need no grouping, all taken in one pass."""
+    figures = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        is_text = isinstance(field.dataType, T.StringType)
+        untidy = F.count_if((c == "") | c.startswith(" ") | c.endswith(" ")) if is_text else F.lit(0).cast("long")
+        figures.append(F.struct(
+            F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), rows().alias("rows"),
+            F.count_if(c.isNull()).alias("nulls"), untidy.alias("untidy"),
+            F.min(c).cast("string").alias("min_value"), F.max(c).cast("string").alias("max_value"),
+        ))
+    return df.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
+def _values(name: str, df: DataFrame) -> DataFrame:
+    """Every value of every column as text that tells any two values apart."""
+    texts = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)  # 0.0 and -0.0 are one value
+        texts.append(c.cast("string").alias(field.name))
+    long = df.select(*texts).unpivot([], df.columns, "column_name", "value")
+    return long.select(F.lit(name).alias("table_name"), "column_name", "value")
+
+
+@report
+def column_profile(t: Catalog) -> DataFrame:
+    """Per column of every raw table: rows, nulls, distinct values, rows with the most frequent value,
+    untidy texts (empty, or with a space at an end), and the smallest and largest value as text.
+
+    Figures are exact.  Values are counted where they are read, so a frequent value is sent once per
+    task, and the values of all tables share one shuffle.
+    """
+    tables = {name: t.table(name) for name in SCHEMAS}
+    figures = functools.reduce(DataFrame.unionByName, (_column_figures(*table) for table in tables.items()))
+    values = functools.reduce(DataFrame.unionByName, (_values(*table) for table in tables.items()))
+    frequent = (
+        values.where(F.col("value").isNotNull())
+        .groupBy("table_name", "column_name", "value").agg(rows().alias("n"))
+        .groupBy("table_name", "column_name").agg(rows().alias("distinct_values"), F.max("n").alias("top_value_rows"))
+    )
+    return (
+        figures.join(frequent, ["table_name", "column_name"], "left")
+        .select("table_name", "column_name", "rows", "nulls",
+                F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
+                F.coalesce("top_value_rows", F.lit(0)).alias("top_value_rows"), "untidy", "min_value", "max_value")
+        .orderBy("table_name", "column_name")
+    )
+
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, count(*) - count({f.name}) AS nulls,
+       count(DISTINCT {f.name}) AS distinct_values,
+       coalesce((SELECT max(n) FROM (SELECT count({f.name}) AS n FROM {table} GROUP BY {f.name})), 0) AS top_value_rows,
+       {f"count(*) FILTER (WHERE {f.name} = '' OR {f.name} LIKE ' %' OR {f.name} LIKE '% ')" if isinstance(f.dataType, T.StringType) else 0} AS untidy,
+       min({f.name})::VARCHAR AS min_value, max({f.name})::VARCHAR AS max_value FROM {table}"""
+    for table, schema in SCHEMAS.items() for f in schema.fields
+)

@@ -26,7 +26,9 @@ REPORTS = {
               "subscription_event_summary", "signup_cohort_churn", "user_tier_history"],
     "alerts": ["session_drop_alerts", "weekly_churn_warnings", "skip_spike_alerts", "free_stagnation_alerts",
                "churn_intervention_list"],
-    "quality": ["orphan_key_report", "duplicate_session_report"],
+    "quality": ["orphan_key_report", "duplicate_session_report", "column_profile"],
+    "snapshots": ["listener_month_snapshot"],
+    "forecast": ["market_play_forecast"],
     "profiles": ["user_lifetime_summary"],
     "enriched": ["enriched_sessions"],
     "retention": ["listener_retention_cohorts"],
