@@ -3,7 +3,8 @@
 Each document is its token ids and one separator id.  Longer ones are cut into full
 sequences, which need no packing; what remains, and all shorter documents, are items for a
 grouping genetic algorithm.  Items are dealt into shards, and several islands search each
-shard.  A solution is a list of sequences.  Crossover injects the best-filled sequences
+shard.  A solution is a list of sequences; the first ones come from best fit, longest item first, and from
+filling one sequence after the other as full as one or two items can.  Crossover injects the best-filled sequences
 of one parent whole into another, drops the sequences that now hold duplicates, and puts the
 displaced items back by best fit.  Between rounds every island sends its elite on to the next.
 A shard is done early when it uses no more sequences than its total length needs.
@@ -96,6 +97,43 @@ def best_fit(items: list[int], lengths: list[int], bins: list[list[int]], size:
     return bins
 
 
+def fullest_fit(falling: list[int], lengths: list[int], size: int, rng: random.Random) -> list[list[int]]:
+    """Bins filled one by one: the longest item left, then whichever one or two items fill its room best, until none fits.
+
+    ``rng`` chooses among pairs that fill it alike.
+    """
+    left: dict[int, list[int]] = {}
+    for item in falling:
+        left.setdefault(lengths[item], []).append(item)
+    present = sum(1 << length for length in left)  # bit n is set when an item of length n is left
+    mirrored = sum(1 << (size - length) for length in left)  # the same, counted down from ``size``
+    bins = []
+    while present:
+        held, room, chosen = [], size, [present.bit_length() - 1]
+        while chosen:
+            for length in chosen:
+                held.append(left[length].pop())
+                room -= length
+                if not left[length]:
+                    del left[length]
+                    present ^= 1 << length
+                    mirrored ^= 1 << (size - length)
+            one = (present & ((1 << (room + 1)) - 1)).bit_length() - 1
+            chosen = [one] if one > 0 else []
+            shortest = (present & -present).bit_length() - 1
+            for total in range(room, max(one, 2 * shortest - 1, 0), -1):
+                firsts = present & (mirrored >> (size - total))  # lengths whose rest of ``total`` is there too
+                if total % 2 == 0 and firsts >> (total // 2) & 1 and len(left[total // 2]) < 2:
+                    firsts ^= 1 << (total // 2)
+                if firsts:
+                    some = firsts & ((1 << rng.randint(1, total)) - 1) or firsts
+                    first = some.bit_length() - 1
+                    chosen = [first, total - first]
+                    break
+        bins.append(held)
+    return bins
+
+
 def crossover(parent: list[list[int]], donor: list[list[int]], lengths: list[int], size: int, rng: random.Random) -> list[list[int]]:
     """``parent`` with about half of the donor's best-filled bins in it."""
     fill = sorted(donor, key=lambda held: -sum([lengths[i] for i in held]))
@@ -122,9 +160,8 @@ def evolve(lengths: list[int], size: int, elites: list[list[list[int]]], seed: i
     best = min(pool, key=score)
     if len(best) <= least:
         return best
-    while len(pool) < population:  # nearly sorted orders: each good, no two the same
-        noise = {i: lengths[i] * rng.uniform(0.8, 1.0) for i in falling}
-        pool.append(best_fit(sorted(falling, key=lambda i: -noise[i]), lengths, [], size))
+    while len(pool) < population:
+        pool.append(fullest_fit(falling, lengths, size, rng))
     for _ in range(generations):
         pool.sort(key=score)
         if len(pool[0]) <= least:
