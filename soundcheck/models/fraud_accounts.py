@@ -68,7 +68,8 @@ def account_features(t: Catalog) -> DataFrame:
 def fraud_account_scores(spark: SparkSession, root: str, out: str | None = None, folds: int = 5) -> DataFrame:
     """``(user_id, is_fraud_cluster, fraud_score)`` for every account, those with a null flag or without plays included.
 
-    Flagged and unflagged accounts must both be found in more than one fold.
+    Where the other folds hold only flagged or only unflagged accounts, there is nothing to tell apart: the
+    score is 1 or 0 then, and 0 without any known flag.
     """
     features = account_features(Catalog.load(spark, root)).withColumn("_fold", F.pmod(F.xxhash64("user_id"), F.lit(folds)))
     accounts = write_table(features, output_root(spark, root, out), "account_features")
@@ -83,9 +84,13 @@ def fraud_account_scores(spark: SparkSession, root: str, out: str | None = None,
         # The forest draws its samples by partition and position: the same rows must lie in the same places.
         return known.where(F.col("_fold") != fold).repartition(parts, "user_id").sortWithinPartitions("user_id")
 
-    scored = [
-        learner.fit(others(fold)).transform(accounts.where(F.col("_fold") == fold))
-        .select("user_id", "is_fraud_cluster", vector_to_array("_p")[1].alias("fraud_score"))
-        for fold in range(folds)
-    ]
-    return functools.reduce(DataFrame.unionByName, scored)
+    flags = known.select("_fold", "is_fraud_cluster").distinct().collect()
+
+    def scored(fold: int) -> DataFrame:
+        own = accounts.where(F.col("_fold") == fold)
+        learned = {flag for other, flag in flags if other != fold}
+        if len(learned) < 2:
+            return own.select("user_id", "is_fraud_cluster", F.lit(float(True in learned)).alias("fraud_score"))
+        return learner.fit(others(fold)).transform(own).select("user_id", "is_fraud_cluster", vector_to_array("_p")[1].alias("fraud_score"))
+
+    return functools.reduce(DataFrame.unionByName, map(scored, range(folds)))
