@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Minutes between the starts of two plays from which on the later one begins a new visit.
@@ -12,29 +12,46 @@ PAUSE_MINUTES = 30
 def listening_visits(plays: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
     """One row per visit: ``user_id``, ``visit_start``, ``last_play_start``, and the different ``plays`` and ``tracks`` in it.
 
-    Pauses are looked for within each day of a listener; only one row a day is then compared with the
-    days before it, so the plays of a very busy account are spread over many tasks.
-    Repeated rows change nothing.
+    Each week of a listener is looked at apart, so the plays of a very busy account are spread over many
+    tasks, and plays travel once: a visit is counted where its week lies.  Only plays of visits so near to a week's
+    edge that they may go on beyond it travel again, to be put together.  Repeated rows change nothing.
     """
     ts, pause = F.col("listen_start_ts"), F.make_dt_interval(mins=F.lit(pause_minutes))
-    in_order = Window.partitionBy("user_id", "_day").orderBy("listen_start_ts")
+    in_order = Window.partitionBy("user_id", "_week").orderBy("listen_start_ts")
+    visit = Window.partitionBy("user_id", "_week", "visit_start")
+    opens = F.when(F.coalesce(ts >= F.lag(ts).over(in_order) + pause, F.lit(True)), ts)
+
+    def is_new(column: str) -> Column:
+        """1 where the column's value is the first of its kind in the visit."""
+        value = F.col(column)
+        return F.when(~value.eqNullSafe(F.lag(value).over(visit.orderBy(value))), 1).otherwise(0) * value.isNotNull().cast("int")
+
     timed = (
-        plays.where(ts.isNotNull()).select("user_id", "session_id", "track_id", "listen_start_ts", F.to_date(ts).alias("_day"))
-        .withColumn("_opens", F.when(ts >= F.lag(ts).over(in_order) + pause, ts))
-        .withColumn("_own", F.max("_opens").over(in_order))
-    )
-    days = Window.partitionBy("user_id").orderBy("_day")
-    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
-    first = F.when(F.coalesce(F.col("_first") >= F.lag("_last").over(days) + pause, F.lit(True)), F.col("_first"))
-    # The visit that a day begins with: its own, or one that goes on from the days before.
-    begun = (
-        timed.groupBy("user_id", "_day").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_own").alias("_own_last"))
-        .withColumn("_first", first)
-        .withColumn("_begun", F.coalesce("_first", F.max(F.coalesce("_own_last", "_first")).over(earlier)))
-        .select("user_id", "_day", "_begun")
+        plays.where(ts.isNotNull() & F.col("user_id").isNotNull())
+        .select("user_id", "session_id", "track_id", "listen_start_ts", F.trunc(F.to_date(ts), "week").cast("timestamp_ntz").alias("_week"))
+        .where(F.col("_week").isNotNull())  # said here, all parts below share one shuffle of the plays
+        .withColumn("_opens", opens)
+        .withColumn("visit_start", F.max("_opens").over(in_order))
+        .withColumn("tracks", is_new("track_id"))
+        .withColumn("plays", is_new("session_id"))
+        .withColumn("_row", F.row_number().over(visit.orderBy("session_id")))
+        .withColumns({"last_play_start": F.max(ts).over(visit), "plays": F.sum("plays").over(visit), "tracks": F.sum("tracks").over(visit)})
     )
+    next_week = F.col("_week") + F.make_dt_interval(days=F.lit(7))
+    at_edge = (F.col("visit_start") < F.col("_week") + pause) | (F.col("last_play_start") > next_week - pause)
+    inside = timed.where(~at_edge & (F.col("_row") == 1)).select("user_id", "visit_start", "last_play_start", "plays", "tracks")
+    return inside.union(_joined_visits(timed.where(at_edge), pause))
+
+
+def _joined_visits(plays: DataFrame, pause: Column) -> DataFrame:
+    """Visits from ``plays`` that know the part of a visit they are in: parts without a pause between them are one."""
+    parts = plays.select("user_id", "visit_start", "last_play_start").distinct()
+    in_order = Window.partitionBy("user_id").orderBy("visit_start")
+    start = F.col("visit_start")
+    opens = F.when(F.coalesce(start >= F.lag("last_play_start").over(in_order) + pause, F.lit(True)), start)
+    joined = parts.withColumn("_opens", opens).select("user_id", "visit_start", F.max("_opens").over(in_order).alias("_begun"))
     return (
-        timed.join(begun, ["user_id", "_day"])
-        .groupBy("user_id", F.coalesce("_own", "_begun").alias("visit_start"))
-        .agg(F.max(ts).alias("last_play_start"), F.count_distinct("session_id").alias("plays"), F.count_distinct("track_id").alias("tracks"))
+        plays.join(joined, ["user_id", "visit_start"])
+        .groupBy("user_id", F.col("_begun").alias("visit_start"))
+        .agg(F.max("listen_start_ts").alias("last_play_start"), F.count_distinct("session_id").alias("plays"), F.count_distinct("track_id").alias("tracks"))
     )

@@ -36,19 +36,18 @@ def _days(start: Column, stop: Column) -> Column:
 
 def current_visits(log: DataFrame) -> DataFrame:
     """The visits that hold after all entries of the log."""
-    entry = F.struct("last_play_start", "plays", "tracks")
-    latest = log.groupBy("user_id", "visit_start").agg(F.max_by(entry, "batch_id").alias("_entry"))
-    return latest.select("user_id", "visit_start", "_entry.*").where(F.col("plays") > 0)
+    # A batch may log a visit both as gone and with its plays: then it has them.
+    latest = log.groupBy("user_id", "visit_start").agg(F.max(F.struct("batch_id", "plays", "last_play_start", "tracks")).alias("_entry"))
+    return latest.select("user_id", "visit_start", "_entry.last_play_start", "_entry.plays", "_entry.tracks").where(F.col("plays") > 0)
 
 
-def near_visits(visits: DataFrame, new: DataFrame, pause_minutes: int) -> DataFrame:
-    """The ``visits`` that visits among ``new`` plays overlap or follow without a pause."""
+def near_visits(visits: DataFrame, plays: DataFrame, pause_minutes: int) -> DataFrame:
+    """The ``visits`` that one of ``plays`` falls into, or comes before or after without a pause."""
     pause = F.make_dt_interval(mins=F.lit(pause_minutes))
-    fresh = new.select("user_id", F.col("visit_start").alias("_from"), F.col("last_play_start").alias("_to"))
-    fresh = fresh.select("*", _days(F.col("_from") - pause, F.col("_to") + pause))
-    known = visits.select("*", _days(F.col("visit_start"), F.col("last_play_start")))
-    meet = (F.col("visit_start") < F.col("_to") + pause) & (F.col("last_play_start") > F.col("_from") - pause)
-    return known.join(fresh, ["user_id", "_day"]).where(meet).select(*visits.columns).distinct()
+    at = plays.select("user_id", F.col("listen_start_ts").alias("_at"), F.to_date("listen_start_ts").alias("_day"))
+    known = visits.select("*", _days(F.col("visit_start") - pause, F.col("last_play_start") + pause))
+    meet = (F.col("_at") > F.col("visit_start") - pause) & (F.col("_at") < F.col("last_play_start") + pause)
+    return known.join(at, ["user_id", "_day"]).where(meet).select(*visits.columns).distinct()
 
 
 def stream_listening_visits(spark: SparkSession, root: str, out: str | None = None, source: str | None = None,
@@ -63,15 +62,18 @@ def stream_listening_visits(spark: SparkSession, root: str, out: str | None = No
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         session, before = batch.sparkSession, F.col("batch_id") < batch_id
-        batch.select(*_PLAY.names).distinct().write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+        batch.select(*_PLAY.names).write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
         new = session.read.schema(_PLAY).parquet(f"{seen}/batch_id={batch_id}")
         first = _earliest(new, "listen_start_ts")
         if first is None:
             return
         # Entries of a visit never shorten it, so its latest entry is there if any is.
         recent = F.col("last_play_start") > first - F.make_dt_interval(mins=F.lit(pause_minutes))
-        visits = current_visits(session.read.schema(log_schema).parquet(log).where(before & recent))
-        near = near_visits(visits, listening_visits(new, pause_minutes), pause_minutes).persist()
+        logged = session.read.schema(log_schema).parquet(log).where(before & recent)
+        if logged.isEmpty():
+            listening_visits(new, pause_minutes).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+            return
+        near = near_visits(current_visits(logged), new, pause_minutes).persist()
         begun = _earliest(near, "visit_start")
         if begun is None:
             begun = F.lit(None)
@@ -81,9 +83,7 @@ def stream_listening_visits(spark: SparkSession, root: str, out: str | None = No
         changed = listening_visits(new.union(again.select(*_PLAY.names)), pause_minutes)
         # A visit that now begins earlier, within another one, is gone: it has no plays any more.
         gone = near.select("user_id", "visit_start", "last_play_start", F.lit(0).alias("plays"), F.lit(0).alias("tracks"))
-        entries = changed.union(gone).groupBy("user_id", "visit_start").agg(
-            F.max_by(F.struct("last_play_start", "plays", "tracks"), "plays").alias("_entry"))
-        entries.select("user_id", "visit_start", "_entry.*").write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        changed.union(gone).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
         near.unpersist()
 
     stream = file_stream(spark, source or f"{root}/listening_sessions.parquet", PLAYS, files_per_batch)

@@ -8,6 +8,7 @@ from soundcheck.plans.visits import listening_visits
 from soundcheck.sources.schemas import PLAYS
 from soundcheck.streaming.visits import stream_listening_visits
 from tests.builders import PLAY_DEFAULTS
+from tests.plan_metrics import counted
 
 START = dt.datetime(2024, 1, 31, 22)
 MINUTE = dt.timedelta(minutes=1)
@@ -36,6 +37,15 @@ def test_visits_go_on_over_midnight_until_a_pause(spark):
     assert sorted(map(tuple, found.collect())) == sorted(plain_visits(plays))
 
 
+def test_plays_of_a_week_travel_once_with_all_their_columns(spark):
+    row = "user_id long, listen_start_ts timestamp_ntz, session_id string, track_id long"
+    plays = [(u, dt.datetime(2024, 1, 31, 12) + i * 20 * MINUTE, f"{u}-{i}", i % 5) for u in range(40) for i in range(0, 50, 1 + u % 3)]
+    found = listening_visits(spark.createDataFrame(plays, row))
+    assert sorted(map(tuple, found.collect())) == sorted(plain_visits(plays))
+    # Once whole, and once only the start, for visits that go on from one week to the next.
+    assert counted(found, "Exchange", "shuffleRecordsWritten") <= 2 * len(plays)
+
+
 def test_late_plays_join_visits_and_a_restart_counts_nothing_twice(spark, tmp_path):
     plays = some_plays(2)
     plays += [(7, START + m * MINUTE, f"late{m}", m) for m in (0, 40, 80)]
