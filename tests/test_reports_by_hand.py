@@ -15,6 +15,7 @@ from soundcheck.plans.retention import listener_retention_cohorts
 from soundcheck.plans.royalties import artist_royalty_statement
 from soundcheck.sources.catalog import Catalog
 from tests.builders import catalog
+from tests.plan_metrics import counted
 
 PLANS = [(1, "Free", Decimal("0"), 1, True, False), (2, "Family", Decimal("9"), 2, False, True)]
 
@@ -45,6 +46,21 @@ def test_plays_over_midnight_meet_those_of_the_next_days(spark):
     assert violations(spark, long, ("b", at("00:00:00", 2), 5.0, {"subscription_tier": "Family"})) == []
 
 
+def test_plays_that_run_alone_are_left_out_early(spark):
+    plays = [dict(user_id=u, listen_start_ts=at(f"{h:02d}:00:00", d), listen_seconds=600.0) for u in range(5) for h in range(20) for d in (1, 2)]
+    plays += [dict(user_id=1, listen_start_ts=at("05:05:00"), listen_seconds=1.0)]
+    found = concurrent_play_violations(catalog(spark, plays=plays, plans=PLANS))
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 2, at("05:05:00"))]
+    # Each play once for its day; then starts and ends only of the two that meet.
+    assert counted(found, "Generate", "numOutputRows") <= len(plays) + 6
+
+
+def test_a_plan_without_accounts_allows_no_play(spark):
+    none = [(3, "Closed", Decimal("0"), 0, True, False)]
+    plays = [dict(subscription_tier="Closed", listen_start_ts=at("10:00:00")), dict(user_id=2)]
+    assert [tuple(r) for r in concurrent_play_violations(catalog(spark, plays=plays, plans=PLANS + none)).collect()] == [(1, 1, 1, at("10:00:00"))]
+
+
 def test_retention_keeps_months_without_listeners(spark):
     months = [(1, 1), (1, 4), (2, 1), (2, 1), (3, 4)]
     plays = [dict(user_id=u, listen_start_ts=dt.datetime(2024, m, 5)) for u, m in months]
