column_profile: count texts, times and other values apart

Symptom: column_profile spills when tables grow, as each task keeps the different values of all columns of its rows in one hash table, each beside its table and column name.
Evidence: on 3.3 million plays the largest task held 134 MB, with 244 MB shuffled and 487 CPU seconds a GB. With a heap of 1.5 GB for four tasks, 235 MB were spilled to disk.
Fix: three groupings, one for texts, one for times in their own type and one for all other values, each reading only its own columns; a number stands for the two names.
Effect: at 1 GB of input CPU 1298 -> 770 s, shuffle 1.79 -> 1.27 GB, spill 0.98 -> 0.00 GB, read 2.55 -> 2.57 GB, longest task 65 -> 17 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 6923 -> 3295 s, shuffle 9.97 -> 7.57 GB, spill 7.61 -> 0.00 GB, read 15.29 -> 15.44 GB, longest task 78 -> 18 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 1 GB of input CPU 1378 -> 763 s, shuffle 1.79 -> 1.27 GB, spill 0.98 -> 0.00 GB, read 2.53 -> 2.56 GB, longest task 68 -> 16 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import functools
+from collections import defaultdict
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +97,10 @@ SELECT session_id, sum(n)::BIGINT AS copies, count(*)::BIGINT AS versions FROM v
 """.replace("ALL_COLUMNS_PLACEHOLDER", ", ".join(f.name for f in PLAYS.fields))
 
 
+#: A number for every column of every raw table: shorter than two names beside each value.
+COLUMN_NUMBERS = {column: i for i, column in enumerate((table, name) for table, schema in SCHEMAS.items() for name in schema.names)}
+
+
 def _column_figures(name: str, df: DataFrame) -> DataFrame:
     """One row per column of ``df`` with the figures that need no grouping, all taken in one pass."""
     figures = []
@@ -103,6 +109,7 @@ def _column_figures(name: str, df: DataFrame) -> DataFrame:
         is_text = isinstance(field.dataType, T.StringType)
         untidy = F.count_if((c == "") | c.startswith(" ") | c.endswith(" ")) if is_text else F.lit(0).cast("long")
         figures.append(F.struct(
+            F.lit(COLUMN_NUMBERS[name, field.name]).alias("column"),
             F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), rows().alias("rows"),
             F.count_if(c.isNull()).alias("nulls"), untidy.alias("untidy"),
             F.min(c).cast("string").alias("min_value"), F.max(c).cast("string").alias("max_value"),
@@ -110,16 +117,28 @@ def _column_figures(name: str, df: DataFrame) -> DataFrame:
     return df.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
-def _values(name: str, df: DataFrame) -> DataFrame:
-    """Every value of every column as text that tells any two values apart."""
-    texts = []
+def _values(name: str, df: DataFrame) -> dict[str, DataFrame]:
+    """Every value beside the number of its column: texts, times, and all others as text that tells any two apart."""
+    kinds = defaultdict(list)
     for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        c, kind = F.col(f"`{field.name}`"), "others"
+        if isinstance(field.dataType, T.StringType):
+            kind = "texts"
+        elif isinstance(field.dataType, T.TimestampNTZType):
+            kind = "times"
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)  # 0.0 and -0.0 are one value
-        texts.append(c.cast("string").alias(field.name))
-    long = df.select(*texts).unpivot([], df.columns, "column_name", "value")
-    return long.select(F.lit(name).alias("table_name"), "column_name", "value")
+        kinds[kind].append((F.lit(COLUMN_NUMBERS[name, field.name]), c.cast("string") if kind == "others" else c))
+    return {kind: df.select(F.stack(F.lit(len(found)), *chain(*found)).alias("column", "value")) for kind, found in kinds.items()}
+
+
+def _frequencies(values: list[DataFrame]) -> DataFrame:
+    """Per column number: different values, and rows with the most frequent one."""
+    return (
+        functools.reduce(DataFrame.unionByName, values).where(F.col("value").isNotNull())
+        .groupBy("column", "value").agg(rows().alias("n"))
+        .groupBy("column").agg(rows().alias("distinct_values"), F.max("n").alias("top_value_rows"))
+    )
 
 
 @report
@@ -128,18 +147,16 @@ def column_profile(t: Catalog) -> DataFrame:
     untidy texts (empty, or with a space at an end), and the smallest and largest value as text.
 
     Figures are exact.  Values are counted where they are read, so a frequent value is sent once per
-    task, and the values of all tables share one shuffle.
+    task.  Texts, times and other values are counted apart, each from their own columns alone, so that no
+    task holds the different values of all columns at once.
     """
     tables = {name: t.table(name) for name in SCHEMAS}
     figures = functools.reduce(DataFrame.unionByName, (_column_figures(*table) for table in tables.items()))
-    values = functools.reduce(DataFrame.unionByName, (_values(*table) for table in tables.items()))
-    frequent = (
-        values.where(F.col("value").isNotNull())
-        .groupBy("table_name", "column_name", "value").agg(rows().alias("n"))
-        .groupBy("table_name", "column_name").agg(rows().alias("distinct_values"), F.max("n").alias("top_value_rows"))
-    )
+    values = [_values(*table) for table in tables.items()]
+    by_kind = ([found[kind] for found in values if kind in found] for kind in ("texts", "times", "others"))
+    frequent = functools.reduce(DataFrame.unionByName, map(_frequencies, by_kind))
     return (
-        figures.join(frequent, ["table_name", "column_name"], "left")
+        figures.join(frequent, "column", "left")
         .select("table_name", "column_name", "rows", "nulls",
                 F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
                 F.coalesce("top_value_rows", F.lit(0)).alias("top_value_rows"), "untidy", "min_value", "max_value")

@@ -7,6 +7,9 @@ import pytest
 
 from soundcheck.plans import alerts, churn, fraud, geography, listening, overview, revenue, segments
 from soundcheck.operators.buckets import histogram, quantile_bucket
+from soundcheck.plans.quality import column_profile
+from soundcheck.sources.catalog import Catalog
+from soundcheck.sources.schemas import SCHEMAS
 from tests.builders import catalog
 
 D = dt.datetime
@@ -165,3 +168,18 @@ def test_free_stagnation_threshold(spark):
     plays.append(dict(user_id=3, listen_start_ts=D(2024, 12, 31)))
     t = catalog(spark, plays=plays, users=[dict(user_id=1), dict(user_id=2), dict(user_id=3)])
     assert [r.user_id for r in alerts.free_stagnation_alerts(t).collect()] == [2]
+
+
+def test_profile_of_odd_values(spark):
+    plays = [dict(session_id=" a", listen_seconds=0.0), dict(session_id=" a", listen_seconds=-0.0), dict(session_id="A", listen_seconds=float("nan")),
+             dict(session_id="", listen_seconds=float("nan")), dict(session_id="b", listen_seconds=None, listen_start_ts=None)]
+    plays = [{**p, "country_code": None} for p in plays]
+    frames = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    found = column_profile(Catalog.from_frames(spark, frames | {"listening_sessions": catalog(spark, plays=plays).sessions})).collect()
+    assert len(found) == sum(len(schema) for schema in SCHEMAS.values())
+    figures = {(r.table_name, r.column_name): tuple(r)[2:7] for r in found}  # rows, nulls, distinct, most frequent, untidy
+    assert figures["listening_sessions", "session_id"] == (5, 0, 4, 2, 3)
+    assert figures["listening_sessions", "listen_seconds"] == (5, 1, 2, 2, 0)
+    assert figures["listening_sessions", "listen_start_ts"] == (5, 1, 1, 4, 0)
+    assert figures["listening_sessions", "country_code"] == (5, 5, 0, 0, 0)
+    assert figures["users", "registered_ts"] == (0, 0, 0, 0, 0)

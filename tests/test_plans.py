@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from soundcheck.plans import alerts, churn, fraud, geography, segments
+from soundcheck.plans import alerts, churn, fraud, geography, quality, segments
 from tests.conftest import data_dir
 
 
@@ -31,3 +31,9 @@ def test_scan_is_pruned_and_filtered(spark):
     plan = _plan(df)
     assert "EqualTo(event_type,churn)" in plan and "GreaterThanOrEqual(event_ts" in plan
     assert "ReadSchema: struct<event_ts:timestamp_ntz,event_type:string>" in plan
+
+
+def test_profile_counts_each_kind_of_value_from_its_own_columns(spark):
+    plan = _plan(quality.column_profile(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<session_id:string,country_code:string," in plan
+    assert "ReadSchema: struct<listen_start_ts:timestamp_ntz>" in plan
