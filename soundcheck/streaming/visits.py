@@ -12,7 +12,7 @@ it counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,11 +62,13 @@ def stream_listening_visits(spark: SparkSession, root: str, out: str | None = No
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         session, before = batch.sparkSession, F.col("batch_id") < batch_id
-        batch.select(*_PLAY.names).write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
-        new = session.read.schema(_PLAY).parquet(f"{seen}/batch_id={batch_id}")
-        first = _earliest(new, "listen_start_ts")
-        if first is None:
+        arrived = Observation()
+        plays = batch.select(*_PLAY.names).observe(arrived, F.min("listen_start_ts").cast("string").alias("first"))
+        plays.write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+        if arrived.get["first"] is None:
             return
+        first = F.lit(arrived.get["first"]).cast("timestamp_ntz")
+        new = session.read.schema(_PLAY).parquet(f"{seen}/batch_id={batch_id}")
         # Entries of a visit never shorten it, so its latest entry is there if any is.
         recent = F.col("last_play_start") > first - F.make_dt_interval(mins=F.lit(pause_minutes))
         logged = session.read.schema(log_schema).parquet(log).where(before & recent)

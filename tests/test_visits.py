@@ -40,10 +40,11 @@ def test_visits_go_on_over_midnight_until_a_pause(spark):
 def test_plays_of_a_week_travel_once_with_all_their_columns(spark):
     row = "user_id long, listen_start_ts timestamp_ntz, session_id string, track_id long"
     plays = [(u, dt.datetime(2024, 1, 31, 12) + i * 20 * MINUTE, f"{u}-{i}", i % 5) for u in range(40) for i in range(0, 50, 1 + u % 3)]
+    plays += [(50, dt.datetime(2024, 2, 4, 23, 50) + i * 20 * MINUTE, f"50-{i}", i) for i in range(3)]  # from one week to the next
     found = listening_visits(spark.createDataFrame(plays, row))
     assert sorted(map(tuple, found.collect())) == sorted(plain_visits(plays))
-    # Once whole, and once only the start, for visits that go on from one week to the next.
-    assert counted(found, "Exchange", "shuffleRecordsWritten") <= 2 * len(plays)
+    # Only the visit that goes on from one week to the next travels again.
+    assert counted(found, "Exchange", "shuffleRecordsWritten") <= len(plays) + 50
 
 
 def test_late_plays_join_visits_and_a_restart_counts_nothing_twice(spark, tmp_path):
@@ -72,3 +73,13 @@ def test_late_plays_join_visits_and_a_restart_counts_nothing_twice(spark, tmp_pa
     arrive("c", [plays[-1]])
     arrive("d", plays[:30])  # sent again
     assert run() == plain_visits(plays) == run()
+    arrive("e", [(7, None, "no start", 1)])
+    assert run() == plain_visits(plays)
+
+
+def test_visits_near_the_edge_of_a_week(spark):
+    row = "user_id long, listen_start_ts timestamp_ntz, session_id string, track_id long"
+    monday = dt.datetime(2024, 2, 5)
+    minutes = {1: (-60, -31, -2, 27, 56, 90), 2: (-30, 0), 3: (-29, 0, 30), 4: (-1,), 5: (29, 31), 6: range(-9000, 12000, 29), 7: (-50, -20, -20, 5)}
+    plays = [(user, monday + m * MINUTE, f"{user}-{i % 7}", i % 3) for user, ms in minutes.items() for i, m in enumerate(ms)]
+    assert sorted(map(tuple, listening_visits(spark.createDataFrame(plays, row)).collect())) == sorted(plain_visits(plays))
